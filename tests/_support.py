@@ -26,14 +26,15 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def duckdb_frame(sql: str, folder: str) -> pd.DataFrame:
+def duckdb_rows(sql: str, folder: str) -> list[tuple]:
+    """Rows of a DuckDB query over the tables of ``folder``, as Python values."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    return con.execute(sql).fetchall()
 
 
 def _norm(v):
@@ -64,13 +65,6 @@ def _norm(v):
     return v
 
 
-def rows_of(frame: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in frame.itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(x, (list, dict)) and pd.isna(x) and not isinstance(x, float)) else x) for x in rec))
-    return sorted(out, key=lambda r: tuple(str(k) for k in _key(r)))
-
-
 def _close(a, e) -> bool:
     if isinstance(a, float) and isinstance(e, (float, int)) and not isinstance(e, bool):
         return math.isclose(a, e, rel_tol=1e-9, abs_tol=1e-9)
@@ -84,6 +78,11 @@ def _key(r):
                   round(x, 6) if isinstance(x, float) else x) if not isinstance(x, str) else (False, "str", x) for x in r)
 
 
+def rows_of(rows: list[tuple]) -> list[tuple]:
+    out = [tuple(_norm(x) for x in rec) for rec in rows]
+    return sorted(out, key=lambda r: tuple(str(k) for k in _key(r)))
+
+
 def spark_rows(df) -> list[tuple]:
     out = []
     for row in df.collect():
@@ -93,7 +92,7 @@ def spark_rows(df) -> list[tuple]:
 
 def assert_same(spark_df, sql: str, folder: str) -> None:
     """The Spark result equals the DuckDB result as a multiset of rows."""
-    expected = rows_of(duckdb_frame(sql, folder))
+    expected = rows_of(duckdb_rows(sql, folder))
     actual = spark_rows(spark_df)
     assert len(actual) == len(expected), (len(actual), len(expected))
     for a, e in zip(actual, expected):
