@@ -179,3 +179,34 @@ def grouped_rank_value(
     )
     hit = ranked.where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k")))
     return hit.select(*kcols, F.col("_v").alias(name))
+
+
+def grouped_exact_stats(
+    df: DataFrame, keys: Sequence[str], value: str, probability: float = 0.5, rank_name: str = "median"
+) -> DataFrame:
+    """Per group: ``n``, ``min``, ``max``, ``sum`` of a numeric column and the
+    exact ``ceil(probability * n)``-th smallest value, in one ranking pass.
+
+    Null values are left out.  Rows are compacted to (group, value, count)
+    with a map-side combine first, so the per-group ranking task handles
+    the group's distinct values rather than its rows.
+    """
+    kcols = [F.col(quote(k)) for k in keys]
+    v = F.col(quote(value))
+    compact = df.where(v.isNotNull()).groupBy(*kcols, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    by_group = Window.partitionBy(*kcols)
+    running = by_group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    q = Decimal(repr(float(probability)))
+    ranked = (
+        compact.withColumn("_cum", F.sum("_c").over(running))
+        .withColumn("_n", F.sum("_c").over(by_group))
+        .withColumn("_k", F.greatest(F.lit(1), F.ceil(F.col("_n") * F.lit(q))))
+    )
+    at_rank = (F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k"))
+    return ranked.groupBy(*kcols).agg(
+        F.sum("_c").alias("n"),
+        F.min("_v").alias("min"),
+        F.max("_v").alias("max"),
+        F.sum(F.col("_v") * F.col("_c")).alias("sum"),
+        F.max(F.when(at_rank, F.col("_v"))).alias(rank_name),
+    )

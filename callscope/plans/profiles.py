@@ -197,3 +197,28 @@ PROFILES_CREATED_DAILY_SQL = """
 SELECT CAST(make_timestamp(created_ms * 1000) AS DATE) AS created_date, count(*) AS profiles
 FROM caller_profiles GROUP BY 1
 """
+
+
+# Reference SQL for the missing profile of the fully flattened table.
+FLATTENED_MISSING_PROFILE_SQL = """
+SELECT * FROM (VALUES
+  ('profile_id', (SELECT count(*) FILTER (WHERE profile_id IS NULL) FROM caller_profiles)),
+  ('display_name', (SELECT count(*) FILTER (WHERE display_name IS NULL OR display_name = '') FROM caller_profiles)),
+  ('country_code', (SELECT count(*) FILTER (WHERE country_code IS NULL OR country_code = '') FROM caller_profiles)),
+  ('tags', (SELECT count(*) FILTER (WHERE tags IS NULL) FROM caller_profiles)),
+  ('account', (SELECT count(*) FILTER (WHERE account IS NULL) FROM caller_profiles)),
+  ('created_ms', (SELECT count(*) FILTER (WHERE created_ms IS NULL) FROM caller_profiles)),
+  ('account_sid', (SELECT count(*) FILTER (WHERE coalesce(account.sid, '') = '') FROM caller_profiles)),
+  ('account_plan', (SELECT count(*) FILTER (WHERE coalesce(account.plan, '') = '') FROM caller_profiles)),
+  ('account_balance', 0),
+  ('account_in_credit', 0),
+  ('account_seats', 0),
+  ('account_max_minutes', 0),
+  ('account_rate', 0),
+  ('account_opened_at', (SELECT count(*) FILTER (WHERE account.opened_at IS NULL) FROM caller_profiles)),
+  ('account_limits_daily_calls', 0),
+  ('account_limits_region', (SELECT count(*) FILTER (WHERE coalesce(account.limits.region, '') = '') FROM caller_profiles)),
+  ('account_limits_burst_size', 0),
+  ('account_limits_burst_window_s', 0)
+) t(name, missing)
+"""
