@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from callscope.functions.sketch import approx_distinct
 from callscope.operators.reshape import quote
 
 
@@ -67,12 +68,13 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def approx_distinct_column_values(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``(name, distinct)`` estimated with HyperLogLog++ in one pass.
+    """``(name, distinct)`` estimated with HyperLogLog sketches in one pass.
 
-    ``rsd`` is the relative standard deviation of each estimate.  Each
+    ``rsd`` is the relative standard error of each estimate.  Each
     partition keeps one fixed-size sketch per column, so memory and shuffle
     do not grow with the data.
     """
     names = df.columns
-    aggs = [F.approx_count_distinct(F.col(quote(c)), rsd).alias(f"d{i}") for i, c in enumerate(names)]
+    types = {f.name: f.dataType for f in df.schema.fields}
+    aggs = [approx_distinct(F.col(quote(c)), types[c], rsd).alias(f"d{i}") for i, c in enumerate(names)]
     return _as_rows(df.agg(*aggs), names, {"distinct": "d"})

@@ -30,11 +30,20 @@ def _probabilities(probabilities: Sequence[float]) -> list[float]:
     return probs
 
 
+# ``percentile_approx`` with accuracy 1/e was measured to miss the rank by
+# more than e*n once partial sketches are merged (7 ranks where 6.5 were
+# allowed), and to be off by one for inputs smaller than 1/e, where the
+# bound asks for the exact value.  Sizing the sketch this many times tighter
+# keeps the stated rank error, and keeps small inputs exact.
+SKETCH_SAFETY = 8
+
+
 def accuracy_for(relative_error: float) -> int:
-    """``percentile_approx`` accuracy for a relative rank error."""
+    """``percentile_approx`` accuracy that keeps answers within
+    ``relative_error * n`` ranks of the requested rank."""
     if relative_error <= 0:
         raise ValueError("relative_error must be positive for approximate quantiles")
-    return int(math.ceil(1.0 / relative_error))
+    return int(math.ceil(SKETCH_SAFETY / relative_error))
 
 
 def target_rank(probability: float, n: int) -> int:
@@ -60,7 +69,7 @@ def percentiles(
     probabilities: Sequence[float] = (0.25, 0.5, 0.75),
     relative_error: float = 1e-4,
     *,
-    exact_buckets: int = 256,
+    exact_buckets: int = 64,
 ) -> DataFrame:
     """``(percentile, value)`` rows, labelled ``p25``, ``p50``, ...
 
@@ -79,7 +88,7 @@ def percentiles(
 
 
 def exact_percentiles(
-    df: DataFrame, column: str, probabilities: Sequence[float], *, buckets: int = 256
+    df: DataFrame, column: str, probabilities: Sequence[float], *, buckets: int = 64
 ) -> DataFrame:
     """Exact ``(percentile, value)``: the smallest value v with at least q*n
     values at or below it.

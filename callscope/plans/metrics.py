@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from callscope.functions.time import utc_date
+from callscope.functions.sketch import approx_distinct
 from callscope.operators import lateness, profile, quantiles, rollup
 from callscope.sources.tables import read_table
 from callscope.workspace import run_dir
@@ -273,11 +273,12 @@ def window_percentiles(spark: SparkSession, data_dir: str, window: str = "10 min
     )
 
 
-def window_distinct_calls_approx(spark: SparkSession, data_dir: str, window: str = "10 minutes", rsd: float = 0.01) -> DataFrame:
-    """Rows (exact) and approximate distinct calls per country and window."""
+def window_distinct_calls_approx(spark: SparkSession, data_dir: str, window: str = "10 minutes", rsd: float = 0.02) -> DataFrame:
+    """Rows (exact) and approximate distinct calls per country and window,
+    from one mergeable sketch per group."""
     df = _metrics(spark, data_dir).where(F.col("timestamp").isNotNull())
     return df.groupBy("countryCode", F.window("timestamp", window).start.alias("window_start")).agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("uuid", rsd).alias("calls")
+        F.count(F.lit(1)).alias("rows"), approx_distinct(F.col("uuid"), T.StringType(), rsd).alias("calls")
     )
 
 
