@@ -45,7 +45,7 @@ def account_flatten_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL: plain flattening of account, one level, type defaults.
 ACCOUNT_FLATTEN_SQL = """
-SELECT profile_id, display_name, country_code, created_ms,
+SELECT profile_id, display_name, country_code, tags, account, created_ms,
        coalesce(account.sid, '') AS account_sid, coalesce(account.plan, '') AS account_plan,
        coalesce(account.balance, 0.0) AS account_balance, coalesce(account.in_credit, false) AS account_in_credit,
        coalesce(account.seats, 0)::INTEGER AS account_seats, coalesce(account.max_minutes, 0)::SMALLINT AS account_max_minutes,
@@ -55,7 +55,7 @@ FROM caller_profiles
 
 # Reference SQL: one-level flattening with the custom fill map.
 ACCOUNT_FLATTEN_CUSTOM_FILL_SQL = """
-SELECT profile_id, display_name, country_code, created_ms,
+SELECT profile_id, display_name, country_code, tags, account, created_ms,
        coalesce(account.sid, 'n/a') AS account_sid, coalesce(account.plan, 'n/a') AS account_plan,
        coalesce(account.balance, -1.0) AS account_balance, coalesce(account.in_credit, false) AS account_in_credit,
        account.seats AS account_seats, account.max_minutes AS account_max_minutes,
@@ -65,7 +65,7 @@ FROM caller_profiles
 
 # Reference SQL: full flattening, leaves named by path, type defaults.
 ACCOUNT_FLATTEN_NESTED_SQL = """
-SELECT profile_id, display_name, country_code, created_ms,
+SELECT profile_id, display_name, country_code, tags, account, created_ms,
        coalesce(account.sid, '') AS account_sid, coalesce(account.plan, '') AS account_plan,
        coalesce(account.balance, 0.0) AS account_balance, coalesce(account.in_credit, false) AS account_in_credit,
        coalesce(account.seats, 0)::INTEGER AS account_seats, coalesce(account.max_minutes, 0)::SMALLINT AS account_max_minutes,

@@ -236,7 +236,6 @@ def test_profile_jobs_match_reference_sql(spark, scale, job, sql):
     df = job(spark, folder)
     if job.__name__.startswith("account_flatten"):
         assert df.columns[:6] == ["profile_id", "display_name", "country_code", "tags", "account", "created_ms"]
-        df = df.drop("tags", "account")
     assert_same(df, sql, folder)
 
 
