@@ -2,9 +2,9 @@
 
 ``percentile_approx`` builds a Greenwald-Khanna summary per partition and
 merges them, so it never holds a group's values in memory.  Exact quantiles
-are found by rank: values are compacted to (value, count) pairs, cut into
-value buckets whose bounds come from a sketch, and only the buckets that hold
-a requested rank are ranked exactly.
+are found by rank: the value range holding the requested rank is narrowed
+with sketch quantiles until it is small, then its values are compacted to
+(value, count) pairs and ranked exactly.
 """
 
 from __future__ import annotations
@@ -69,7 +69,7 @@ def percentiles(
     probabilities: Sequence[float] = (0.25, 0.5, 0.75),
     relative_error: float = 1e-4,
     *,
-    exact_buckets: int = 64,
+    exact_max_rank_rows: int = 2_000_000,
 ) -> DataFrame:
     """``(percentile, value)`` rows, labelled ``p25``, ``p50``, ...
 
@@ -80,61 +80,107 @@ def percentiles(
     """
     probs = _probabilities(probabilities)
     if relative_error == 0:
-        return exact_percentiles(df, column, probs, buckets=exact_buckets)
+        return exact_percentiles(df, column, probs, max_rank_rows=exact_max_rank_rows)
     acc = accuracy_for(relative_error)
     values = _clean_values(df, column)
     q = F.percentile_approx("v", [float(p) for p in probs], acc)
     return values.agg(_labelled(q, probs).alias("z")).select(F.inline("z"))
 
 
+def _in_range(lo: float | None, hi: float | None) -> Column:
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (F.col("v") > F.lit(lo))
+    if hi is not None:
+        cond = cond & (F.col("v") <= F.lit(hi))
+    return cond
+
+
+def _narrow(values: DataFrame, k: int, n: int, *, buckets: int, max_rank_rows: int, max_rounds: int = 8):
+    """The value range ``(lo, hi]`` holding the k-th smallest value, with
+    the number of values at or below ``lo``.
+
+    Each round cuts the current range into ``buckets`` pieces at sketch
+    quantiles, counts the rows per piece in one pass (a result of at most
+    ``buckets`` rows), and keeps the piece holding rank k, until the range
+    holds at most ``max_rank_rows`` rows or stops narrowing.
+    """
+    lo, hi, below, inside = None, None, 0, n
+    for _ in range(max_rounds):
+        if inside <= max_rank_rows:
+            break
+        sub = values.where(_in_range(lo, hi))
+        split = [i / buckets for i in range(1, buckets)]
+        bounds = sub.agg(F.percentile_approx("v", split, 10 * buckets).alias("b")).first()["b"] or []
+        bounds = sorted(set(bounds))
+        bound_arr = F.array(*[F.lit(float(b)) for b in bounds])
+        piece = F.size(F.filter(bound_arr, lambda b: b < F.col("v")))
+        counts = sorted((r["p"], r["c"]) for r in sub.groupBy(piece.alias("p")).agg(F.count(F.lit(1)).alias("c")).collect())
+        edges = [lo] + bounds + [hi]
+        before, new = below, (lo, hi, below, inside)
+        for p, c in counts:
+            if before + c >= k:
+                new = (edges[p], edges[p + 1], before, c)
+                break
+            before += c
+        if new[:2] == (lo, hi):
+            break
+        lo, hi, below, inside = new
+    return lo, hi, below
+
+
+def _values_at_ranks(values: DataFrame, lo, hi, below: int, ranks: list[int]) -> dict[int, float]:
+    """Exact values at several ranks inside one range: its values are
+    compacted to (value, count) and ranked in one task."""
+    compact = values.where(_in_range(lo, hi)).groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+    running = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = compact.withColumn("cum", F.sum("c").over(running) + F.lit(below))
+    hit_any = F.lit(False)
+    for k in ranks:
+        hit_any = hit_any | ((F.col("cum") >= F.lit(k)) & (F.col("cum") - F.col("c") < F.lit(k)))
+    rows = ranked.where(hit_any).select("v", "c", "cum").collect()
+    out = {}
+    for k in ranks:
+        for r in rows:
+            if r["cum"] >= k > r["cum"] - r["c"]:
+                out[k] = r["v"]
+    return out
+
+
 def exact_percentiles(
-    df: DataFrame, column: str, probabilities: Sequence[float], *, buckets: int = 64
+    df: DataFrame,
+    column: str,
+    probabilities: Sequence[float],
+    *,
+    buckets: int = 64,
+    max_rank_rows: int = 2_000_000,
 ) -> DataFrame:
     """Exact ``(percentile, value)``: the smallest value v with at least q*n
     values at or below it.
 
-    Three small driver round trips (count and bucket bounds, bucket totals)
-    steer one exact ranking restricted to the buckets holding the requested
-    ranks.  Equal values are compacted to one (value, count) row before any
-    shuffle, so a value repeated in a third of the rows costs one row.
-    ``buckets`` bounds the rows one ranking task sees to about n / buckets.
+    No task ranks more than about ``max_rank_rows`` rows: larger inputs are
+    narrowed round by round to the value range holding the requested rank
+    (see ``_narrow``), and equal values collapse to one row before
+    ranking, so a value repeated in a third of the rows costs one row.
+    Every round is a distributed aggregate with a result of at most
+    ``buckets`` rows.
     """
     probs = _probabilities(probabilities)
     spark = df.sparkSession
     values = _clean_values(df, column)
-    split = [i / buckets for i in range(1, buckets)]
-    stats = values.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", split, max(10 * buckets, 1000)).alias("bounds"),
-    ).first()
-    n = stats["n"]
+    n = values.count()
     schema = "percentile string, value double"
     if not n:
         return spark.createDataFrame([], schema)
-    bounds = sorted(set(stats["bounds"] or []))
-    bound_arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
-    bucket = F.size(F.filter(bound_arr, lambda b: b < F.col("v")))
-    compact = values.withColumn("b", bucket).groupBy("b", "v").agg(F.count(F.lit(1)).alias("c"))
-    totals = {r["b"]: r["t"] for r in compact.groupBy("b").agg(F.sum("c").alias("t")).collect()}
-    before, running = {}, 0
-    for b in sorted(totals):
-        before[b] = running
-        running += totals[b]
-    wanted = []  # (label, bucket, rank within bucket)
+    ranges: dict[tuple, list[int]] = {}
     for p in probs:
         k = target_rank(p, n)
-        for b in sorted(totals):
-            if before[b] + totals[b] >= k:
-                wanted.append((percentile_label(p), b, k - before[b]))
-                break
-    targets = spark.createDataFrame(wanted, "percentile string, b int, r long")
-    w = Window.partitionBy("b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (
-        compact.where(F.col("b").isin(sorted({b for _, b, _ in wanted})))
-        .withColumn("cum", F.sum("c").over(w))
-    )
-    hit = ranked.join(targets, "b").where((F.col("cum") >= F.col("r")) & (F.col("cum") - F.col("c") < F.col("r")))
-    return hit.select("percentile", F.col("v").alias("value"))
+        ranges.setdefault(_narrow(values, k, n, buckets=buckets, max_rank_rows=max_rank_rows), []).append(k)
+    found: dict[int, float] = {}
+    for (lo, hi, below), ranks in ranges.items():
+        found.update(_values_at_ranks(values, lo, hi, below, ranks))
+    rows = [(percentile_label(p), found[target_rank(p, n)]) for p in probs]
+    return spark.createDataFrame(rows, schema)
 
 
 def grouped_approx_quantiles(

@@ -193,7 +193,7 @@ def test_exact_percentiles_against_sorting(spark):
     vals = [rng.choice([rng.random(), 5.0, -1.0]) for _ in range(3000)]
     df = spark.createDataFrame([(v,) for v in vals], "v double")
     probs = [0.0, 0.01, 0.33, 0.5, 0.9, 1.0]
-    got = {r["percentile"]: r["value"] for r in quantiles.exact_percentiles(df, "v", probs, buckets=16).collect()}
+    got = {r["percentile"]: r["value"] for r in quantiles.exact_percentiles(df, "v", probs, buckets=8, max_rank_rows=50).collect()}
     s = sorted(vals)
     for p in probs:
         assert got[percentile_label(p)] == s[max(1, math.ceil(p * len(s))) - 1]
