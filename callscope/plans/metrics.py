@@ -415,3 +415,39 @@ def metric_input_checks(spark: SparkSession, data_dir: str, quarantine_dir: str
         F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).cast("long").alias("rows"),
     )
     return per_row.unionByName(repeats)
+
+
+def metric_window_health(spark: SparkSession, data_dir: str, window: str = "10 minutes", delay: str = "30 minutes") -> DataFrame:
+    """Per metric and window, the rows that distort or miss the rollup:
+    NaN values, the collectors' -1 sentinel, rows without a country, and
+    rows an hourly-batched stream drops as late, beside the row count.
+    Rows without an event time belong to no window and are left out."""
+    marked = lateness.mark_late_rows(_metrics(spark, data_dir), window=window, delay=delay)
+    marked = marked.where(F.col("timestamp").isNotNull())
+    return marked.groupBy("metric", F.window("timestamp", window).start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.isnan("value")).alias("nan_rows"),
+        F.count_if(F.col("value") == F.lit(-1.0)).alias("sentinel_rows"),
+        F.count_if(F.col("countryCode").isNull() | (F.col("countryCode") == F.lit(""))).alias("no_country_rows"),
+        F.count_if("late").alias("late_rows"),
+    )
+
+
+# Reference SQL for window health.
+METRIC_WINDOW_HEALTH_SQL = """
+WITH b AS (
+  SELECT *, epoch_ms(received_at) // 3600000 AS hour_no FROM call_metrics),
+h AS (SELECT hour_no, max("timestamp") AS mx FROM b GROUP BY 1),
+w AS (
+  SELECT hour_no,
+         max(mx) OVER (ORDER BY hour_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 30 MINUTES AS wm
+  FROM h)
+SELECT metric, to_timestamp((epoch_ms("timestamp") // 600000) * 600) AS window_start, count(*) AS "rows",
+       count(*) FILTER (WHERE isnan(value)) AS nan_rows,
+       count(*) FILTER (WHERE value = -1.0) AS sentinel_rows,
+       count(*) FILTER (WHERE countryCode IS NULL OR countryCode = '') AS no_country_rows,
+       count(*) FILTER (WHERE to_timestamp((epoch_ms("timestamp") // 600000) * 600 + 600) <= w.wm) AS late_rows
+FROM b JOIN w USING (hour_no)
+WHERE "timestamp" IS NOT NULL
+GROUP BY ALL
+"""

@@ -222,3 +222,24 @@ SELECT * FROM (VALUES
   ('account_limits_burst_window_s', 0)
 ) t(name, missing)
 """
+
+
+# Tags a support team tracks, in the order their flag columns should appear.
+TRACKED_TAGS = ["vip", "verified", "spam-risk", "robocaller", "do-not-call", "churn-risk"]
+
+
+def tags_onehot_vocabulary(spark: SparkSession, data_dir: str, vocabulary=TRACKED_TAGS) -> DataFrame:
+    """One 0/1 column per tag of a given list, in list order, input columns
+    kept; tags outside the list are ignored.  Nothing is scanned to build
+    the columns, so the same expansion runs on streams."""
+    return reshape.expand_array(_profiles(spark, data_dir), "tags", list(vocabulary))
+
+
+# Reference SQL for the tracked-tag flags.
+TAGS_ONEHOT_VOCABULARY_SQL = (
+    "SELECT profile_id, display_name, country_code, tags, account, created_ms, "
+    + ", ".join(
+        f"CASE WHEN list_contains(tags, '{t}') THEN 1 ELSE 0 END AS \"tags_{t}\"" for t in TRACKED_TAGS
+    )
+    + " FROM caller_profiles"
+)

@@ -19,6 +19,7 @@ EXACT = [
     (M.metric_table_profile, M.METRIC_TABLE_PROFILE_SQL),
     (M.metric_late_rows, M.METRIC_LATE_ROWS_SQL),
     (M.metric_input_checks, M.METRIC_INPUT_CHECKS_SQL),
+    (M.metric_window_health, M.METRIC_WINDOW_HEALTH_SQL),
 ]
 
 

@@ -226,6 +226,7 @@ PROFILE_SQL = [
     (P.tag_counts, P.TAG_COUNTS_SQL),
     (P.profile_created_time, P.PROFILE_CREATED_TIME_SQL),
     (P.profiles_created_daily, P.PROFILES_CREATED_DAILY_SQL),
+    (P.tags_onehot_vocabulary, P.TAGS_ONEHOT_VOCABULARY_SQL),
 ]
 
 
@@ -234,7 +235,7 @@ PROFILE_SQL = [
 def test_profile_jobs_match_reference_sql(spark, scale, job, sql):
     folder = data_dir(scale)
     df = job(spark, folder)
-    if job.__name__.startswith("account_flatten"):
+    if job.__name__.startswith(("account_flatten", "tags_onehot")):
         assert df.columns[:6] == ["profile_id", "display_name", "country_code", "tags", "account", "created_ms"]
     assert_same(df, sql, folder)
 
