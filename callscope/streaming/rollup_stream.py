@@ -63,10 +63,10 @@ def _with_trigger(writer, *, available_now: bool, trigger_enabled: bool, trigger
     return writer
 
 
-# With a single stateful operator, Spark can judge late rows against the
+# With a single stateful operator, Spark can decide late rows against the
 # watermark of the current batch (the greatest event time of all earlier
 # batches minus the delay), the same watermark that closes windows.  Its
-# default, made for chains of stateful operators, judges them against the
+# default, made for chains of stateful operators, decides them against the
 # watermark of the batch before, which lets a row into a window that the
 # current watermark has already passed.
 _SINGLE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
