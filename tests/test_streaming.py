@@ -148,3 +148,27 @@ def test_live_table_is_queryable(spark, tmp_path):
     q.awaitTermination()
     got = spark.sql("SELECT sum(total) AS t, count(*) AS w FROM live_windows_test").first()
     assert (got["t"], got["w"]) == (3, 2)
+
+
+def test_source_keeps_rows_as_stored_under_the_fixed_schema(spark, tmp_path):
+    from callscope.sources.metrics import metric_file_stream
+
+    src = str(tmp_path / "in")
+    from pyspark.sql import functions as F
+
+    full = spark.createDataFrame(rows_at([1, 1, None]), METRIC_SCHEMA).withColumn("extra", F.lit(7))
+    full.coalesce(1).write.parquet(os.path.join(src, "batch=000"))
+    spark.createDataFrame(rows_at([5]), METRIC_SCHEMA).drop("callDirection").coalesce(1).write.parquet(
+        os.path.join(src, "batch=001")
+    )
+    stream = metric_file_stream(spark, src)
+    assert stream.schema == METRIC_SCHEMA
+    out = str(tmp_path / "out")
+    q = stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start(out)
+    q.awaitTermination()
+    assert q.recentProgress[0]["numInputRows"] == 3
+    got = spark.read.schema(METRIC_SCHEMA).parquet(out).collect()
+    assert len(got) == 4
+    assert sorted((r["uuid"], r["callDirection"]) for r in got) == [
+        ("call-1", "inbound"), ("call-1", "inbound"), ("call-5", None), ("call-None", "inbound"),
+    ]
