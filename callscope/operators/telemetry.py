@@ -83,23 +83,63 @@ def event_order(app_col: str = "app_id") -> Window:
     return Window.partitionBy(app_col).orderBy("time_ms", "seq")
 
 
+# Width of the time buckets that split an application's events for running
+# sums: one hour of events per task.
+BUCKET_MS = 3_600_000
+
+
+def running_sum(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    name: str,
+    *,
+    time_col: str = "time_ms",
+    tie_col: str = "seq",
+    bucket_ms: int = BUCKET_MS,
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the same ``keys``
+    up to and including each row, in (time, tie) order.
+
+    A two-level prefix sum, so no task holds a key's whole history: rows are
+    cut into time buckets, bucket totals (one row per key and bucket) get a
+    running offset, and each bucket's own running sum runs in its own task.
+    A key with a large share of the rows is spread over its buckets.
+    """
+    bucket = F.floor(F.col(time_col) / F.lit(bucket_ms)).cast("long")
+    rows = df.withColumn("_bucket", bucket)
+    totals = rows.groupBy(*keys, "_bucket").agg(F.sum(value).alias("_total"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_bucket", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+    within = (
+        Window.partitionBy(*keys, "_bucket")
+        .orderBy(time_col, tie_col)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        rows.join(offsets, [*keys, "_bucket"])
+        .withColumn(name, (F.col("_offset") + F.sum(value).over(within)).cast("long"))
+        .drop("_bucket", "_offset")
+    )
+
+
 def running_live(changes: DataFrame) -> DataFrame:
     """Distinct executor changes with ``live``, the running sum of ``delta``
     over the application's events up to and including each one.
 
-    Copies (same ``app_id`` and ``seq``) count once.  An application's
-    events form one ordered window; their number is bounded by the
-    executors it ever ran, not by the data it processed.
+    Copies (same ``app_id`` and ``seq``) count once.
     """
     distinct = changes.dropDuplicates(["app_id", "seq"])
-    upto = event_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return distinct.withColumn("live", F.sum(F.col("delta").cast("long")).over(upto))
+    return running_sum(distinct.withColumn("_delta", F.col("delta").cast("long")), ["app_id"], "_delta", "live").drop(
+        "_delta"
+    )
 
 
 def running_cores(changes: DataFrame) -> DataFrame:
     """Distinct executor changes with ``cores_held``: an add brings its
     cores (0 if unknown), a removal takes away the cores of that executor's
-    most recent earlier add (0 if none)."""
+    most recent earlier add (0 if none).  The lookup of the earlier add is a
+    window per executor, bounded by that executor's few events."""
     distinct = changes.dropDuplicates(["app_id", "seq"])
     earlier_same_exec = (
         Window.partitionBy("app_id", "executor_id")
@@ -109,10 +149,8 @@ def running_cores(changes: DataFrame) -> DataFrame:
     added = F.when(F.col("delta") > 0, F.coalesce(F.col("cores"), F.lit(0)))
     last_add = F.last(added, ignorenulls=True).over(earlier_same_exec)
     change = F.when(F.col("delta") > 0, F.coalesce(F.col("cores"), F.lit(0))).otherwise(-F.coalesce(last_add, F.lit(0)))
-    upto = event_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return distinct.withColumn("core_change", change.cast("long")).withColumn(
-        "cores_held", F.sum("core_change").over(upto)
-    )
+    with_change = distinct.withColumn("core_change", change.cast("long"))
+    return running_sum(with_change, ["app_id"], "core_change", "cores_held")
 
 
 def sql_executions_paired(executions: DataFrame) -> DataFrame:

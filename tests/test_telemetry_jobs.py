@@ -80,3 +80,17 @@ def test_run_status_on_built_rows(spark):
     assert runs["r1"]["last_batch"] == 3 and runs["r1"]["batches"] == 2
     cls = df.select(tm.exception_class()).where("exception is not null").first()[0]
     assert cls == "java.lang.IllegalStateException"
+
+
+def test_running_sum_across_buckets(spark):
+    import random
+
+    rng = random.Random(3)
+    rows = [("a" if i % 3 else "b", rng.randint(0, 5000), i, rng.choice([1, -1, 2])) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, time_ms long, seq long, v long")
+    got = {r["seq"]: r["run"] for r in tm.running_sum(df, ["k"], "v", "run", bucket_ms=250).collect()}
+    want, totals = {}, {}
+    for k, t, seq, v in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+        totals[k] = totals.get(k, 0) + v
+        want[seq] = totals[k]
+    assert got == want
