@@ -214,47 +214,51 @@ def grouped_approx_quantiles(
     )
 
 
-def grouped_rank_value(
-    df: DataFrame, keys: Sequence[str], value: str, probability: float, name: str
-) -> DataFrame:
-    """Per group, the exact ``ceil(probability * n)``-th smallest value.
-
-    Rows are first compacted to (group, value, count), so a group's ranking
-    task sees its distinct values, not its rows.
-    """
-    kcols = [F.col(quote(k)) for k in keys]
-    compact = df.groupBy(*kcols, F.col(quote(value)).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    by_group = Window.partitionBy(*kcols)
-    running = by_group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    q = Decimal(repr(float(probability)))
-    ranked = (
-        compact.withColumn("_cum", F.sum("_c").over(running))
-        .withColumn("_n", F.sum("_c").over(by_group))
-        .withColumn("_k", F.greatest(F.lit(1), F.ceil(F.col("_n") * F.lit(q))))
-    )
-    hit = ranked.where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k")))
-    return hit.select(*kcols, F.col("_v").alias(name))
+def value_bucket(v: Column, per_doubling: int = 8) -> Column:
+    """A bucket number that never decreases as ``v`` grows: about
+    ``per_doubling`` buckets per doubling of the magnitude, mirrored for
+    negative values, so heavy-tailed values spread over a few hundred
+    buckets."""
+    x = v.cast("double")
+    return (F.signum(x) * F.floor(F.log2(F.abs(x) + F.lit(1.0)) * F.lit(per_doubling))).cast("long")
 
 
 def grouped_exact_stats(
     df: DataFrame, keys: Sequence[str], value: str, probability: float = 0.5, rank_name: str = "median"
 ) -> DataFrame:
     """Per group: ``n``, ``min``, ``max``, ``sum`` of a numeric column and the
-    exact ``ceil(probability * n)``-th smallest value, in one ranking pass.
+    exact ``ceil(probability * n)``-th smallest value.
 
     Null values are left out.  Rows are compacted to (group, value, count)
-    with a map-side combine first, so the per-group ranking task handles
-    the group's distinct values rather than its rows.
+    with a map-side combine first.  Ranks are a two-level prefix sum: the
+    compacted values are cut into value buckets, bucket totals (one row per
+    group and bucket) get running offsets, and each bucket is ranked in its
+    own task, so a group with a large share of the rows is spread over its
+    buckets.
     """
     kcols = [F.col(quote(k)) for k in keys]
+    knames = list(keys)
     v = F.col(quote(value))
-    compact = df.where(v.isNotNull()).groupBy(*kcols, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    by_group = Window.partitionBy(*kcols)
-    running = by_group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    compact = (
+        df.where(v.isNotNull())
+        .groupBy(*kcols, v.alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .withColumn("_b", value_bucket(F.col("_v")))
+    )
+    totals = compact.groupBy(*kcols, "_b").agg(F.sum("_c").alias("_t"))
+    before = Window.partitionBy(*kcols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*kcols)
+    offsets = totals.select(
+        *kcols,
+        "_b",
+        F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"),
+        F.sum("_t").over(whole).alias("_n"),
+    )
+    within = Window.partitionBy(*kcols, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     q = Decimal(repr(float(probability)))
     ranked = (
-        compact.withColumn("_cum", F.sum("_c").over(running))
-        .withColumn("_n", F.sum("_c").over(by_group))
+        compact.join(offsets, [*knames, "_b"])
+        .withColumn("_cum", F.col("_off") + F.sum("_c").over(within))
         .withColumn("_k", F.greatest(F.lit(1), F.ceil(F.col("_n") * F.lit(q))))
     )
     at_rank = (F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k"))

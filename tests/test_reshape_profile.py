@@ -253,3 +253,23 @@ def test_plan_count_uses_a_view(spark):
     folder = data_dir("sf0.01")
     P.flattened_plan_count(spark, folder, "plans_view")
     assert "plans_view" in [t.name for t in spark.catalog.listTables()]
+
+
+def test_grouped_exact_stats_against_sorting(spark):
+    import random
+
+    rng = random.Random(11)
+    rows = [("hot" if i % 3 else f"g{i % 7}", rng.choice([rng.randint(-50, 10**6), 0, 7, None])) for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    for q in (0.5, 0.9, 0.0, 1.0):
+        got = {r["g"]: r for r in quantiles.grouped_exact_stats(df, ["g"], "v", q, "at").collect()}
+        groups = {}
+        for g, v in rows:
+            if v is not None:
+                groups.setdefault(g, []).append(v)
+        assert set(got) == set(groups)
+        for g, vals in groups.items():
+            vals.sort()
+            r = got[g]
+            assert (r["n"], r["min"], r["max"], r["sum"]) == (len(vals), vals[0], vals[-1], sum(vals))
+            assert r["at"] == vals[max(1, math.ceil(q * len(vals))) - 1]
