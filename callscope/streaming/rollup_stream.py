@@ -139,6 +139,24 @@ def start_metric_rollup(
     return _start_with_conf(spark, state_partitions, lambda: writer.start(output_dir))
 
 
+def rollup_landed_files(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    **options,
+) -> DataFrame:
+    """Process every file landed so far (still a bounded number per
+    micro-batch), let the closing batch emit the windows the watermark
+    passed, stop, and return the stored rollup.  Run again on the same
+    folders it continues where it stopped."""
+    from callscope.plans.metrics import read_partitioned_rollup
+
+    query = start_metric_rollup(spark, input_dir, output_dir, checkpoint_dir, available_now=True, **options)
+    query.awaitTermination()
+    return read_partitioned_rollup(spark, output_dir)
+
+
 def live_rollup_table(
     spark: SparkSession,
     input_dir: str,

@@ -172,3 +172,16 @@ def test_source_keeps_rows_as_stored_under_the_fixed_schema(spark, tmp_path):
     assert sorted((r["uuid"], r["callDirection"]) for r in got) == [
         ("call-1", "inbound"), ("call-1", "inbound"), ("call-5", None), ("call-None", "inbound"),
     ]
+
+
+def test_rollup_landed_files_returns_the_stored_windows(spark, tmp_path):
+    from callscope.streaming import rollup_landed_files
+
+    src, out, ckpt = dirs(tmp_path)
+    land(spark, src, [[1, 2], [15]])
+    first = rollup_landed_files(spark, src, out, ckpt, state_partitions=2)
+    assert first.columns[:5] == ["metric", "countryCode", "window_start", "window_end", "window_date"]
+    assert first.count() == 0
+    land(spark, src, [[70]], start_index=2)
+    second = rollup_landed_files(spark, src, out, ckpt, state_partitions=2)
+    assert sorted((r["total"], str(r["window_date"])) for r in second.collect()) == [(1, "2024-01-01"), (2, "2024-01-01")]
