@@ -1,9 +1,9 @@
 """Column profiles: distinct and missing counts for every column.
 
-Each profile is one aggregation over one scan of the table, whatever the
-number of columns: exact distinct counts plan as a single ``Expand`` plus a
-partial and a final hash aggregate, so only distinct (column, value) pairs
-cross the shuffle.  The one-row result is turned into one row per column, in
+Each profile is one aggregation over one scan of the table: exact distinct
+counts plan as a single ``Expand`` plus a partial and a final hash
+aggregate, so only distinct (column, value) pairs cross the shuffle.  Very
+wide tables are profiled a chunk of columns per scan to bound the expansion.  The one-row result is turned into one row per column, in
 schema order, with ``inline``.
 """
 
@@ -36,16 +36,37 @@ def _as_rows(agg_row: DataFrame, names: list[str], fields: dict[str, str]) -> Da
     return agg_row.select(F.inline(F.array(*structs)))
 
 
-def distinct_column_values(df: DataFrame) -> DataFrame:
+# Exact distinct counts expand every row once per counted column before the
+# map-side dedup; wide tables are profiled this many columns per scan.
+DISTINCT_CHUNK = 32
+
+
+def _chunked(df: DataFrame, chunk: int, profile_chunk) -> DataFrame:
+    """Profile the columns ``chunk`` at a time and stack the results."""
+    names = df.columns
+    if len(names) <= chunk:
+        return profile_chunk(df)
+    parts = [profile_chunk(df.select(*[F.col(quote(c)) for c in names[i:i + chunk]])) for i in range(0, len(names), chunk)]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def distinct_column_values(df: DataFrame, *, chunk: int = DISTINCT_CHUNK) -> DataFrame:
     """``(name, distinct)``: exact count of distinct non-null values per column.
 
     Arrays and structs compare whole; a struct with all fields null is a
     value.  Spark normalises NaN and -0.0 in grouping keys, so NaN equals
-    NaN and -0.0 equals 0.0.
+    NaN and -0.0 equals 0.0.  Up to ``chunk`` columns share one scan.
     """
-    names = df.columns
-    aggs = [F.count_distinct(F.col(quote(c))).alias(f"d{i}") for i, c in enumerate(names)]
-    return _as_rows(df.agg(*aggs), names, {"distinct": "d"})
+
+    def one(part: DataFrame) -> DataFrame:
+        names = part.columns
+        aggs = [F.count_distinct(F.col(quote(c))).alias(f"d{i}") for i, c in enumerate(names)]
+        return _as_rows(part.agg(*aggs), names, {"distinct": "d"})
+
+    return _chunked(df, chunk, one)
 
 
 def missing_column_values(df: DataFrame) -> DataFrame:
@@ -59,12 +80,17 @@ def missing_column_values(df: DataFrame) -> DataFrame:
     return _as_rows(df.agg(*aggs), names, {"missing": "m"})
 
 
-def column_profile(df: DataFrame) -> DataFrame:
-    """``(name, distinct, missing)`` for every column in one pass."""
-    names = df.columns
-    aggs = [F.count_distinct(F.col(quote(c))).alias(f"d{i}") for i, c in enumerate(names)]
-    aggs += [_missing_expr(df, c).alias(f"m{i}") for i, c in enumerate(names)]
-    return _as_rows(df.agg(*aggs), names, {"distinct": "d", "missing": "m"})
+def column_profile(df: DataFrame, *, chunk: int = DISTINCT_CHUNK) -> DataFrame:
+    """``(name, distinct, missing)`` for every column, one pass per ``chunk``
+    columns (one pass in all for ordinary tables)."""
+
+    def one(part: DataFrame) -> DataFrame:
+        names = part.columns
+        aggs = [F.count_distinct(F.col(quote(c))).alias(f"d{i}") for i, c in enumerate(names)]
+        aggs += [_missing_expr(part, c).alias(f"m{i}") for i, c in enumerate(names)]
+        return _as_rows(part.agg(*aggs), names, {"distinct": "d", "missing": "m"})
+
+    return _chunked(df, chunk, one)
 
 
 def approx_distinct_column_values(df: DataFrame, rsd: float = 0.01) -> DataFrame:

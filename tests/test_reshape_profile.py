@@ -273,3 +273,13 @@ def test_grouped_exact_stats_against_sorting(spark):
             r = got[g]
             assert (r["n"], r["min"], r["max"], r["sum"]) == (len(vals), vals[0], vals[-1], sum(vals))
             assert r["at"] == vals[max(1, math.ceil(q * len(vals))) - 1]
+
+
+def test_wide_profiles_in_chunks(spark):
+    df = spark.createDataFrame([(i, i % 2, None, str(i % 3), "") for i in range(10)], "a int, b int, c string, d string, e string")
+    whole = sorted(tuple(r) for r in profile.column_profile(df).collect())
+    chunked = sorted(tuple(r) for r in profile.column_profile(df, chunk=2).collect())
+    assert whole == chunked == [("a", 10, 0), ("b", 2, 0), ("c", 0, 10), ("d", 3, 0), ("e", 1, 10)]
+    assert sorted(tuple(r) for r in profile.distinct_column_values(df, chunk=3).collect()) == [
+        ("a", 10), ("b", 2), ("c", 0), ("d", 3), ("e", 1),
+    ]
