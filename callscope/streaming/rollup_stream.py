@@ -126,6 +126,10 @@ def start_metric_rollup(
     _require(checkpoint_dir, "checkpoint")
     source = metric_file_stream(spark, input_dir, max_files_per_trigger=max_files_per_trigger)
     rolled = rollup_stream_frame(source, window=window, watermark=watermark)
+    # The emitted windows are few; gathering each output folder's rows into
+    # one task writes one file per folder per batch instead of one per state
+    # partition.
+    rolled = rolled.repartition(*partition_by)
     writer = (
         rolled.writeStream.format("parquet")
         .outputMode("append")
