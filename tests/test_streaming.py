@@ -185,3 +185,17 @@ def test_rollup_landed_files_returns_the_stored_windows(spark, tmp_path):
     land(spark, src, [[70]], start_index=2)
     second = rollup_landed_files(spark, src, out, ckpt, state_partitions=2)
     assert sorted((r["total"], str(r["window_date"])) for r in second.collect()) == [(1, "2024-01-01"), (2, "2024-01-01")]
+
+
+def test_given_vocabulary_expansion_runs_on_a_stream(spark, tmp_path):
+    from callscope.operators.reshape import expand_array
+
+    src = str(tmp_path / "profiles")
+    spark.createDataFrame([(1, ["vip", "x"]), (2, None), (3, ["VIP"])], "id long, tags array<string>").write.parquet(src)
+    stream = spark.readStream.schema("id long, tags array<string>").parquet(src)
+    flagged = expand_array(stream, "tags", ["vip", "VIP", "spam"], on_collision="suffix")
+    out = str(tmp_path / "out")
+    q = flagged.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start(out)
+    q.awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).select("id", "tags_vip", "tags_VIP__2", "tags_spam").collect())
+    assert got == [(1, 1, 0, 0), (2, 0, 0, 0), (3, 0, 1, 0)]
