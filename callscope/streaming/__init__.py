@@ -2,6 +2,7 @@
 
 from callscope.streaming.rollup_stream import (
     drain,
+    dropped_by_watermark,
     live_rollup_table,
     rollup_landed_files,
     rollup_stream_frame,
@@ -11,6 +12,7 @@ from callscope.streaming.rollup_stream import (
 
 __all__ = [
     "drain",
+    "dropped_by_watermark",
     "live_rollup_table",
     "rollup_landed_files",
     "rollup_stream_frame",

@@ -219,6 +219,21 @@ def drain(query: StreamingQuery, settle_s: float = 10.0, poll_s: float = 0.1) ->
     query.stop()
 
 
+def dropped_by_watermark(query: StreamingQuery) -> int:
+    """Late input the query's state operator dropped, summed over the
+    progress reports the query still holds.
+
+    Spark counts after the map-side partial aggregation, so this is the
+    number of dropped (key, window) groups per partition, not input rows;
+    ``callscope.operators.lateness`` measures late rows exactly in batch.
+    """
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []) or []:
+            total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
+    return total
+
+
 def run_with_restarts(
     start: Callable[[], StreamingQuery],
     *,

@@ -56,8 +56,13 @@ def run(spark, tmp_path, **kw):
 
 
 def test_late_rows_are_dropped_against_the_current_watermark(spark, tmp_path):
+    from callscope.streaming import dropped_by_watermark
+
     land(spark, str(tmp_path / "in"), [[1, 60], [2], [3, 4, 25, 31], [120]])
-    run(spark, tmp_path)
+    q = run(spark, tmp_path)
+    # rows 2, 3 and 4 share the window at 00:00, 25 has its own: the state
+    # operator counts dropped groups of its batch, not rows
+    assert dropped_by_watermark(q) == 3
     got = [(w, n) for w, n, _ in windows(spark, str(tmp_path / "out"))]
     # watermark before batch 2 and 3 is 60 - 30 = 30 minutes: rows 2, 3, 4
     # and 25 fall in windows ending at or before it; 120 closes nothing yet
