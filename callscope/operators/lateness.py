@@ -75,3 +75,33 @@ def mark_late_rows(
     joined = rows.join(marks, "batch_start", "left")
     late = F.coalesce(window_end_us <= F.unix_micros(F.col("watermark")), F.lit(False))
     return joined.withColumn("late", late)
+
+
+def rollup_as_streamed(
+    df: DataFrame,
+    *,
+    window: str = "10 minutes",
+    delay: str = "30 minutes",
+    time_col: str = "timestamp",
+    arrival_col: str = "received_at",
+    batch_seconds: int = HOUR_SECONDS,
+) -> DataFrame:
+    """The windows an arrival-batched rollup stream emits, computed in one
+    batch job: rows late for their arrival batch are dropped, and only
+    windows that the final watermark (greatest event time minus the delay)
+    has closed are kept.  Columns as the stream's output, with
+    ``window_date``.
+    """
+    from callscope.operators.rollup import window_rollup
+
+    marked = mark_late_rows(
+        df, window=window, delay=delay, time_col=time_col, arrival_col=arrival_col, batch_seconds=batch_seconds
+    )
+    kept = marked.where(F.col(time_col).isNotNull() & ~F.col("late"))
+    rolled = window_rollup(kept, window=window, time_col=time_col, with_date=True)
+    # The final watermark is one number: fetch it, then filter with it.
+    max_us = df.agg(F.unix_micros(F.max(time_col)).alias("m")).first()["m"]
+    if max_us is None:
+        return rolled.where(F.lit(False))
+    closing_us = max_us - _seconds(delay) * 1_000_000
+    return rolled.where(F.unix_micros("window_end") <= F.lit(closing_us))

@@ -451,3 +451,36 @@ FROM b JOIN w USING (hour_no)
 WHERE "timestamp" IS NOT NULL
 GROUP BY ALL
 """
+
+
+def metric_rollup_backfill(spark: SparkSession, data_dir: str, window: str = "10 minutes", delay: str = "30 minutes") -> DataFrame:
+    """The windows the hourly-batched rollup stream emits for the whole
+    table, computed as one batch job: for rebuilding history without
+    replaying every arrival hour through the stream."""
+    return lateness.rollup_as_streamed(_metrics(spark, data_dir), window=window, delay=delay).select(
+        *PARTITIONED_ROLLUP_COLUMNS
+    )
+
+
+# Reference SQL for the backfill: rows not late for their arrival hour,
+# windows closed by the final watermark.
+METRIC_ROLLUP_BACKFILL_SQL = """
+WITH b AS (
+  SELECT *, epoch_ms(received_at) // 3600000 AS hour_no FROM call_metrics),
+h AS (SELECT hour_no, max("timestamp") AS mx FROM b GROUP BY 1),
+w AS (
+  SELECT hour_no,
+         max(mx) OVER (ORDER BY hour_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 30 MINUTES AS wm
+  FROM h),
+k AS (
+  SELECT b.*, epoch_ms("timestamp") // 600000 AS win FROM b JOIN w USING (hour_no)
+  WHERE "timestamp" IS NOT NULL
+    AND (w.wm IS NULL OR to_timestamp((epoch_ms("timestamp") // 600000) * 600 + 600) > w.wm)),
+f AS (SELECT max("timestamp") - INTERVAL 30 MINUTES AS fw FROM call_metrics)
+SELECT metric, countryCode, to_timestamp(win * 600) AS window_start, to_timestamp(win * 600 + 600) AS window_end,
+       CAST(timezone('UTC', to_timestamp(win * 600)) AS DATE) AS window_date,
+       min(value) AS "min", avg(value) AS mean, max(value) AS "max", count(*) AS total
+FROM k, f
+WHERE to_timestamp(win * 600 + 600) <= f.fw
+GROUP BY metric, countryCode, win
+"""

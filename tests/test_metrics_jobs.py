@@ -20,6 +20,7 @@ EXACT = [
     (M.metric_late_rows, M.METRIC_LATE_ROWS_SQL),
     (M.metric_input_checks, M.METRIC_INPUT_CHECKS_SQL),
     (M.metric_window_health, M.METRIC_WINDOW_HEALTH_SQL),
+    (M.metric_rollup_backfill, M.METRIC_ROLLUP_BACKFILL_SQL),
 ]
 
 

@@ -204,3 +204,23 @@ def test_given_vocabulary_expansion_runs_on_a_stream(spark, tmp_path):
     q.awaitTermination()
     got = sorted(tuple(r) for r in spark.read.parquet(out).select("id", "tags_vip", "tags_VIP__2", "tags_spam").collect())
     assert got == [(1, 1, 0, 0), (2, 0, 0, 0), (3, 0, 1, 0)]
+
+
+def test_backfill_equals_the_stream(spark, tmp_path):
+    from callscope.operators.lateness import rollup_as_streamed
+
+    batches = [[1, 60], [2], [3, 4, 25, 31], [None, 95], [120, 118]]
+    land(spark, str(tmp_path / "in"), batches)
+    run(spark, tmp_path)
+    streamed = windows(spark, str(tmp_path / "out"))
+    rows = []
+    for i, minutes in enumerate(batches):
+        for r in rows_at(minutes):
+            # one arrival hour per landing file
+            rows.append(r[:6] + (T0 + dt.timedelta(hours=i, minutes=1),))
+    df = spark.createDataFrame(rows, METRIC_SCHEMA)
+    backfilled = sorted(
+        (int((r["window_start"].replace(tzinfo=dt.timezone.utc) - T0).total_seconds() // 60), r["total"], r["mean"])
+        for r in rollup_as_streamed(df).collect()
+    )
+    assert backfilled == streamed
