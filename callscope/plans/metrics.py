@@ -13,6 +13,12 @@ from pyspark.sql import types as T
 
 from callscope.functions.sketch import approx_distinct
 from callscope.operators import lateness, profile, quantiles, rollup
+from callscope.sources.rollup_store import (
+    PARTITIONED_ROLLUP_COLUMNS,
+    PARTITIONED_ROLLUP_SCHEMA,
+    read_partitioned_rollup,
+    write_partitioned_rollup,
+)
 from callscope.sources.tables import read_table
 from callscope.workspace import run_dir
 
@@ -156,40 +162,6 @@ def metric_daily_rollup(spark: SparkSession, data_dir: str, output_dir: str | No
     return read_daily_rollup(spark, path)
 
 
-PARTITIONED_ROLLUP_SCHEMA = T.StructType(
-    [
-        T.StructField("countryCode", T.StringType()),
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("window_end", T.TimestampType()),
-        T.StructField("min", T.DoubleType()),
-        T.StructField("mean", T.DoubleType()),
-        T.StructField("max", T.DoubleType()),
-        T.StructField("total", T.LongType()),
-        T.StructField("window_date", T.DateType()),
-        T.StructField("metric", T.StringType()),
-    ]
-)
-PARTITIONED_ROLLUP_COLUMNS = [
-    "metric", "countryCode", "window_start", "window_end", "window_date", "min", "mean", "max", "total",
-]
-
-
-def write_partitioned_rollup(windows: DataFrame, path: str) -> None:
-    """Store a rollup with ``window_date`` as Parquet partitioned by
-    ``window_date`` and ``metric`` (one file per partition folder)."""
-    (
-        windows.repartition("window_date", "metric")
-        .write.mode("errorifexists")
-        .partitionBy("window_date", "metric")
-        .parquet(path)
-    )
-
-
-def read_partitioned_rollup(spark: SparkSession, path: str) -> DataFrame:
-    """Read a partitioned rollup with its fixed schema, columns in rollup order."""
-    return spark.read.schema(PARTITIONED_ROLLUP_SCHEMA).parquet(path).select(*PARTITIONED_ROLLUP_COLUMNS)
-
-
 # Reference SQL for the partition read back of one day and metric.
 METRIC_ROLLUP_PARTITIONED_WRITE_SQL = """
 SELECT metric, countryCode,

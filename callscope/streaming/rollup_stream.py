@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from callscope.operators.rollup import METRIC_KEYS, flatten_window, window_aggregate
 from callscope.sources.metrics import metric_file_stream
+from callscope.sources.rollup_store import read_partitioned_rollup
 
 DEFAULT_WINDOW = "10 minutes"
 DEFAULT_WATERMARK = "30 minutes"
@@ -154,8 +155,6 @@ def rollup_landed_files(
     micro-batch), let the closing batch emit the windows the watermark
     passed, stop, and return the stored rollup.  Run again on the same
     folders it continues where it stopped."""
-    from callscope.plans.metrics import read_partitioned_rollup
-
     query = start_metric_rollup(spark, input_dir, output_dir, checkpoint_dir, available_now=True, **options)
     query.awaitTermination()
     return read_partitioned_rollup(spark, output_dir)
