@@ -365,28 +365,23 @@ def metric_input_checks(spark: SparkSession, data_dir: str, quarantine_dir: str
         .write.mode("errorifexists")
         .parquet(path)
     )
-    counts = marked.agg(
-        F.count_if(F.col("timestamp").isNull()).alias("null_timestamp"),
-        F.count_if(F.col("value").isNull()).alias("null_value"),
-        F.count_if(F.isnan("value")).alias("nan_value"),
-        F.count_if("late").alias("late_row"),
+    # One grouped pass gives every count: copies of a row fall in one group
+    # (its late flag derives from the row), so repeats are count - 1 there.
+    grouped = marked.groupBy(*cols, "late").agg(F.count(F.lit(1)).alias("c"))
+
+    def rows_where(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("c"))), F.lit(0)).cast("long")
+
+    counts = grouped.agg(
+        rows_where(F.col("timestamp").isNull()).alias("null_timestamp"),
+        rows_where(F.col("value").isNull()).alias("null_value"),
+        rows_where(F.isnan("value")).alias("nan_value"),
+        F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).cast("long").alias("repeated_row"),
+        rows_where(F.col("late")).alias("late_row"),
     )
-    per_row = counts.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(p).alias("problem"), F.col(p).cast("long").alias("rows"))
-                    for p in INPUT_PROBLEMS
-                    if p != "repeated_row"
-                ]
-            )
-        )
-    )
-    repeats = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("c")).agg(
-        F.lit("repeated_row").alias("problem"),
-        F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).cast("long").alias("rows"),
+    return counts.select(
+        F.inline(F.array(*[F.struct(F.lit(p).alias("problem"), F.col(p).alias("rows")) for p in INPUT_PROBLEMS]))
     )
-    return per_row.unionByName(repeats)
 
 
 def metric_window_health(spark: SparkSession, data_dir: str, window: str = "10 minutes", delay: str = "30 minutes") -> DataFrame:
