@@ -53,3 +53,10 @@ def test_rollup_reads_only_needed_columns(spark):
     plan = plan_text(metrics.metric_rollup(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<timestamp:timestamp,metric:string,value:double,countryCode:string>" in plan
     assert "PushedFilters: [IsNotNull(timestamp)]" in plan
+
+
+@pytest.mark.parametrize("name,fn", jobs(), ids=[n for n, _ in jobs()])
+def test_no_cross_or_nested_loop_join(spark, name, fn):
+    plan = plan_text(fn(spark, data_dir("sf0.001")))
+    for node in ("CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert node not in plan, (name, node)
