@@ -224,3 +224,19 @@ def test_backfill_equals_the_stream(spark, tmp_path):
         for r in rollup_as_streamed(df).collect()
     )
     assert backfilled == streamed
+
+
+def test_a_clean_stop_is_final(spark, tmp_path):
+    src, out, ckpt = dirs(tmp_path)
+    land(spark, src, [[1, 2]])
+    starts = []
+
+    def start():
+        q = start_metric_rollup(spark, src, out, ckpt, trigger_interval="1 second", state_partitions=2)
+        starts.append(q)
+        q.processAllAvailable()
+        q.stop()
+        return q
+
+    run_with_restarts(start, max_restarts=3)
+    assert len(starts) == 1 and not starts[0].isActive
