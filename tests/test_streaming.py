@@ -240,3 +240,11 @@ def test_a_clean_stop_is_final(spark, tmp_path):
 
     run_with_restarts(start, max_restarts=3)
     assert len(starts) == 1 and not starts[0].isActive
+
+
+def test_back_to_back_batches_give_the_same_windows(spark, tmp_path):
+    src, out, ckpt = dirs(tmp_path)
+    land(spark, src, [[1, 60], [2], [3, 4, 25, 31], [120]])
+    q = start_metric_rollup(spark, src, out, ckpt, trigger_enabled=False, state_partitions=2)
+    drain(q)
+    assert [(w, n) for w, n, _ in windows(spark, out)] == [(0, 1), (30, 1), (60, 1)]
