@@ -68,13 +68,15 @@ def find_leaks(
     places = hashed.select("doc_id", F.explode(_seeds(F.col("words"), masks)).alias("seeds")).select("doc_id", F.posexplode("seeds").alias("at", "seed"))
     hits = places.join(held(seeds), "seed").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("start")).distinct()
 
-    placed = hits.join(held(items), "item_id").join(hashed, "doc_id")
-    equal = F.aggregate(
-        F.sequence(F.lit(0), F.size("item_words") - 1),
-        F.lit(0),
-        lambda n, i: n + F.when((F.col("start") + i >= 0) & (F.get("words", F.col("start") + i) == F.get("item_words", i)), 1).otherwise(0),
-    )
-    scored = placed.select("doc_id", "item_id", "start", F.size("item_words").alias("n_words"), equal.alias("n_equal"))
+    # The documents hit grow with the corpus, so they are never broadcast.
+    placed = hits.join(held(items), "item_id")
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    met = texts.hint("merge").join(placed, "doc_id")
+    n_words, start = F.size("item_words"), F.col("start")
+    here = F.slice(_words(F.col("text")), F.greatest(start, F.lit(0)) + 1, n_words)
+    there = F.slice("item_words", F.greatest(-start, F.lit(0)) + 1, n_words)
+    equal = F.size(F.filter(F.zip_with(here, there, lambda a, b: a == b), lambda same: same))
+    scored = met.select("doc_id", "item_id", "start", n_words.alias("n_words"), equal.alias("n_equal"))
     leaked = scored.where(F.col("n_equal") >= F.lit(min_share) * F.col("n_words"))
     best = leaked.groupBy("doc_id", "item_id").agg(F.max(F.struct("n_equal", (-F.col("start")).alias("early"), "n_words")).alias("b"))
     return best.select(
@@ -91,4 +93,4 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id",
     """The rows of ``docs`` without a leaked passage, all columns unchanged.
     Rows with a null id stay."""
     leaked = find_leaks(docs, benchmark, id_col=id_col, **options).select(id_col).distinct()
-    return docs.join(leaked, id_col, "left_anti").select(docs.columns)
+    return docs.hint("merge").join(leaked, id_col, "left_anti").select(docs.columns)

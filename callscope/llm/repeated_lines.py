@@ -56,6 +56,9 @@ def remove_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     repeated = found.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "start", "stop")).alias("first")).where("n > 1")
     repeated = stored(repeated.select("digest", "first"), "repeated")
 
+    # All joins with the texts share one shuffle; no other side is bounded.
+    whole = texts.hint("merge")
+
     def with_text(places: DataFrame) -> DataFrame:
         """The places with the lines that stand there."""
 
@@ -70,7 +73,7 @@ def remove_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["id", "start", "stop", "digest", "lines"])
 
         by_doc = places.groupBy("id").agg(F.collect_list(F.struct("start", "stop", "digest")).alias("places"))
-        return texts.join(by_doc, "id").mapInArrow(read, "id long, start int, stop int, digest binary, lines string")
+        return whole.join(by_doc, "id").mapInArrow(read, "id long, start int, stop int, digest binary, lines string")
 
     originals = with_text(repeated.select("first.*", "digest")).select("digest", F.col("lines").alias("original"))
     again = found.join(repeated, "digest").where((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
@@ -88,5 +91,4 @@ def remove_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col:
                 kept.append(None if text is None else "\n".join(x for i, x in enumerate(lines) if i not in out))
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sizes, pa.int64()), pa.array(gone, pa.int64()), pa.array(kept, pa.string())], ["id", "n_lines", "n_removed", "kept_text"])
 
-    whole = texts.join(removed, "id", "left")
-    return whole.mapInArrow(cut, "id long, n_lines long, n_removed long, kept_text string").withColumnRenamed("id", id_col)
+    return whole.join(removed, "id", "left").mapInArrow(cut, "id long, n_lines long, n_removed long, kept_text string").withColumnRenamed("id", id_col)

@@ -187,6 +187,8 @@ def remove_repeats(docs: DataFrame, *, length: int = 200, id_col: str = "doc_id"
     total = repeated.agg(F.sum("count")).first()[0] or 0
     tasks = max(1, total // CROWD)
     marked = found.join(repeated, "anchor")
+    # Both joins with the texts share one shuffle; neither other side is bounded.
+    whole = texts.hint("merge")
     by_doc = marked.groupBy("id").agg(F.collect_list(F.struct("at", "anchor", (F.col("count") > CROWD).alias("crowded"))).alias("anchors"))
 
     def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,7 +214,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 200, id_col: str = "doc_id"
                         ["id", "at", "anchor", "crowded", "after", "context"],
                     )
 
-    contexts = texts.join(by_doc, "id").mapInArrow(around, "id long, at int, anchor long, crowded boolean, after int, context binary")
+    contexts = whole.join(by_doc, "id").mapInArrow(around, "id long, at int, anchor long, crowded boolean, after int, context binary")
 
     def extend(table: pa.Table) -> pa.Table:
         table = table.take(pa.compute.sort_indices(table, [("anchor", "ascending")]))
@@ -257,7 +259,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 200, id_col: str = "doc_id"
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sizes, pa.int64()), pa.array(spans, spans_type), pa.array(kept, pa.binary())], ["id", "n_bytes", "spans", "kept"])
 
     schema = "id long, n_bytes long, spans array<struct<start:int,end:int>>, kept binary"
-    return texts.join(removed, "id", "left").mapInArrow(cut, schema).withColumnRenamed("id", id_col)
+    return whole.join(removed, "id", "left").mapInArrow(cut, schema).withColumnRenamed("id", id_col)
 
 
 def sha256(data: bytes) -> str:
