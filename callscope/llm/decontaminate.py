@@ -20,23 +20,25 @@ MASKS = ("1101100101", "1110010011", "1011001110")
 BROADCAST_SEEDS = 1_000_000
 
 
-def _words(text: Column) -> Column:
-    """Hashes of the words of a text, in lower case and without punctuation at
-    their ends; null for a null text."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
+NO_WORD = r"[^\p{L}\p{N}]+"
 
 
-def _seeds(words: Column, masks: tuple[str, ...]) -> Column:
-    """For each mask, the hash of each window of the words."""
+def _words(text: Column) -> Column:
+    """Hashes of a text's runs of letters and digits, in lower case; null for a
+    null text.  A text that begins or ends otherwise has an empty word there."""
+    return F.transform(F.split(F.lower(text), NO_WORD), lambda w: F.xxhash64(w))
 
-    def of_mask(number: int, mask: str) -> Column:
-        taken = [i for i, c in enumerate(mask) if c == "1"]
-        last = F.size(words) - len(mask)
-        starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.xxhash64(F.lit(number), *[F.get(words, i + j) for j in taken]))
 
-    return F.array(*[of_mask(n, m) for n, m in enumerate(masks)])
+def _seeds(texts: DataFrame, masks: tuple[str, ...]) -> DataFrame:
+    """``id``, ``at`` and ``seed`` for each window of the ``words`` and each mask."""
+    last = F.size("words") - min(map(len, masks))
+    starts = texts.where(last >= 0).select("id", "words", F.explode(F.sequence(F.lit(0), last)).alias("at"))
+    # a window that reaches over the end has no seed
+    hashes = [
+        F.when(F.col("at") + len(mask) <= F.size("words"), F.xxhash64(F.lit(n), *[F.get("words", F.col("at") + i) for i, c in enumerate(mask) if c == "1"]))
+        for n, mask in enumerate(masks)
+    ]
+    return starts.select("id", "at", F.explode(F.array(*hashes)).alias("seed"))
 
 
 def find_leaks(
@@ -59,18 +61,18 @@ def find_leaks(
     place.  Texts that are null or shorter than a mask have no seeds and match
     nothing.  Repeated rows change nothing.
     """
-    items = benchmark.select(F.col(item_col).alias("item_id"), _words(F.col(item_text_col)).alias("item_words")).distinct()
-    seeds = items.select("item_id", F.posexplode(_seeds(F.col("item_words"), masks)).alias("mask", "seeds")).select("item_id", F.posexplode("seeds").alias("item_at", "seed"))
+    passage = F.regexp_replace(F.col(item_text_col), f"^{NO_WORD}|{NO_WORD}$", "")
+    items = benchmark.select(F.col(item_col).alias("item_id"), _words(passage).alias("item_words")).distinct()
+    seeds = _seeds(items.toDF("id", "words"), masks).select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), "seed")
     small = seeds.count() <= BROADCAST_SEEDS
     held = F.broadcast if small else (lambda side: side)
 
-    hashed = docs.select(F.col(id_col).alias("doc_id"), _words(F.col(text_col)).alias("words"))
-    places = hashed.select("doc_id", F.explode(_seeds(F.col("words"), masks)).alias("seeds")).select("doc_id", F.posexplode("seeds").alias("at", "seed"))
-    hits = places.join(held(seeds), "seed").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("start")).distinct()
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    places = _seeds(texts.select(F.col("doc_id").alias("id"), _words(F.col("text")).alias("words")), masks)
+    hits = places.join(held(seeds), "seed").select(F.col("id").alias("doc_id"), "item_id", (F.col("at") - F.col("item_at")).alias("start")).distinct()
 
     # The documents hit grow with the corpus, so they are never broadcast.
     placed = hits.join(held(items), "item_id")
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     met = texts.hint("merge").join(placed, "doc_id")
     n_words, start = F.size("item_words"), F.col("start")
     here = F.slice(_words(F.col("text")), F.greatest(start, F.lit(0)) + 1, n_words)
