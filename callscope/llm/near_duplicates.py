@@ -232,7 +232,8 @@ def _confirmed(texts: DataFrame, clusters: DataFrame, percent: int) -> DataFrame
 
     size = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     members = clusters.join(size, "component").dropDuplicates(["id"])
-    full = texts.join(members, "id").mapInArrow(sets, "id long, component long, blocks int, shingles binary")
+    # The candidates grow with the corpus, so they are never broadcast.
+    full = texts.hint("merge").join(members, "id").mapInArrow(sets, "id long, component long, blocks int, shingles binary")
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     pairs = full.withColumn("one", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     task = F.xxhash64("component", F.least("one", "other"), F.greatest("one", "other"))
@@ -256,4 +257,4 @@ def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", **options)
     unchanged.  Rows with a null id stay."""
     found = near_duplicates(docs, id_col=id_col, **options)
     gone = stored(found.where(~F.col("kept")).select(id_col).distinct(), "dropped")
-    return docs.join(gone, id_col, "left_anti").select(docs.columns)
+    return docs.hint("merge").join(gone, id_col, "left_anti").select(docs.columns)
