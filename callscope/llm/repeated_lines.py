@@ -41,18 +41,19 @@ def remove_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     text has no lines and stays null; an empty one has one line.  Ids are
     unique integers; a row with a null id is returned whole.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    every = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("body"))
+    texts = every.where("id is not null")
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist()):
+            for doc, text in zip(batch["id"].to_pylist(), batch["body"].to_pylist()):
                 lines = (text or "").split("\n")
                 rows += [(doc, a, b, xxhash.xxh3_128_digest("\n".join(lines[a:b]))) for a, b in line_chunks(lines) if b - a > 1]
             columns = zip(*rows) if rows else [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.binary()))], ["id", "start", "stop", "digest"])
 
-    found = stored(texts.where("id is not null").mapInArrow(chunks, "id long, start int, stop int, digest binary"), "chunks")
+    found = stored(texts.mapInArrow(chunks, "id long, start int, stop int, digest binary"), "chunks")
     repeated = found.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "start", "stop")).alias("first")).where("n > 1")
     repeated = stored(repeated.select("digest", "first"), "repeated")
 
@@ -65,7 +66,7 @@ def remove_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col:
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = []
-                for doc, text, places in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), batch["places"].to_pylist()):
+                for doc, text, places in zip(batch["id"].to_pylist(), batch["body"].to_pylist(), batch["places"].to_pylist()):
                     lines = text.split("\n")
                     rows += [(doc, p["start"], p["stop"], p["digest"], "\n".join(lines[p["start"] : p["stop"]])) for p in places]
                 types = (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.string())
@@ -83,7 +84,7 @@ def remove_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, gone, kept = [], [], []
-            for text, spans in zip(batch["text"].to_pylist(), batch["removed"].to_pylist()):
+            for text, spans in zip(batch["body"].to_pylist(), batch["removed"].to_pylist()):
                 lines = text.split("\n") if text is not None else []
                 out = {i for s in spans or [] for i in range(s["start"], s["stop"])}
                 sizes.append(len(lines))
@@ -91,4 +92,5 @@ def remove_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col:
                 kept.append(None if text is None else "\n".join(x for i, x in enumerate(lines) if i not in out))
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sizes, pa.int64()), pa.array(gone, pa.int64()), pa.array(kept, pa.string())], ["id", "n_lines", "n_removed", "kept_text"])
 
-    return whole.join(removed, "id", "left").mapInArrow(cut, "id long, n_lines long, n_removed long, kept_text string").withColumnRenamed("id", id_col)
+    unnamed = every.where("id is null").withColumn("removed", F.lit(None).cast("array<struct<start:int,stop:int>>"))
+    return whole.join(removed, "id", "left").unionByName(unnamed).mapInArrow(cut, "id long, n_lines long, n_removed long, kept_text string").withColumnRenamed("id", id_col)

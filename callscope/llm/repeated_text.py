@@ -12,11 +12,11 @@ the next suffix together reach the minimum length.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,10 +83,24 @@ def repeated_offsets(groups: np.ndarray, context: np.ndarray, before: np.ndarray
     """For each occurrence of an anchor, whether the string of ``length`` bytes
     that begins 0, 1, 2, ... bytes before it occurs elsewhere in its group.
 
-    ``groups`` ascends.  A row of ``context`` holds the bytes around an anchor,
-    which starts in column ``length - ANCHOR``; ``before`` and ``after`` say how
-    many of them, on either side of that start, belong to the text.
+    A row of ``context`` holds the bytes around an anchor, which starts in column
+    ``length - ANCHOR``; ``before`` and ``after`` say how many of them, on either
+    side of that start, belong to the text.
     """
+    if not len(groups):
+        return np.zeros((0, length - ANCHOR + 1), dtype=bool)
+    own = np.fromiter(map(xxhash.xxh3_64_intdigest, np.ascontiguousarray(context)), dtype=np.uint64, count=len(context))
+    own = mix64(own + mix64(groups.astype(np.uint64)) + (before * (2 * length) + after).astype(np.uint64))
+    # Equal surroundings repeat as a whole and need to be extended only once.
+    _, one, back, times = np.unique(own, return_index=True, return_inverse=True, return_counts=True)
+    found = _extend(groups[one], context[one], before[one], after[one], length)
+    offsets = np.arange(length - ANCHOR + 1)
+    full = (offsets <= before[one, None]) & (offsets >= length - after[one, None])
+    return (found | full & (times > 1)[:, None])[back]
+
+
+def _extend(groups: np.ndarray, context: np.ndarray, before: np.ndarray, after: np.ndarray, length: int) -> np.ndarray:
+    """``repeated_offsets`` of occurrences whose surroundings all differ."""
     reach = length - ANCHOR
     found = np.zeros((len(groups), reach + 1), dtype=bool)
     right = context[:, reach : reach + length]
@@ -169,32 +183,31 @@ def remove_repeats(docs: DataFrame, *, length: int = 200, id_col: str = "doc_id"
     if length < 2 * ANCHOR:
         raise ValueError(f"length must be {2 * ANCHOR} at least")
     reach = length - ANCHOR
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    every = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("body"))
+    texts = every.where("id is not null")
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = pa.compute.fill_null(pa.compute.binary_length(batch["text"]), 0).to_pylist()
+            sizes = pa.compute.fill_null(pa.compute.binary_length(batch["body"]), 0).to_pylist()
             for a, b in slices(sizes):
-                data, ends = utf8(batch["text"].slice(a, b - a))
+                data, ends = utf8(batch["body"].slice(a, b - a))
                 at, hashes = anchors(data, ends, length)
                 doc = np.searchsorted(ends, at, side="right") - 1
                 ids = batch["id"].slice(a, b - a).take(pa.array(doc))
                 yield pa.RecordBatch.from_arrays([ids, pa.array((at - ends[doc]).astype(np.int32)), pa.array(hashes.view(np.int64))], ["id", "at", "anchor"])
 
-    found = stored(texts.where("id is not null").mapInArrow(find_anchors, "id long, at int, anchor long"), "anchors")
+    found = stored(texts.mapInArrow(find_anchors, "id long, at int, anchor long"), "anchors")
     counts = found.groupBy("anchor").count().where("count > 1")
     repeated = stored(counts, "repeated")
     total = repeated.agg(F.sum("count")).first()[0] or 0
     tasks = max(1, total // CROWD)
-    marked = found.join(repeated, "anchor")
-    # Both joins with the texts share one shuffle; neither other side is bounded.
+    # All joins with the texts share one shuffle; no other side is bounded.
     whole = texts.hint("merge")
-    by_doc = marked.groupBy("id").agg(F.collect_list(F.struct("at", "anchor", (F.col("count") > CROWD).alias("crowded"))).alias("anchors"))
 
     def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The bytes around each repeated anchor."""
         for batch in batches:
-            for i, text in enumerate(batch["text"]):
+            for i, text in enumerate(batch["body"]):
                 held = batch["anchors"][i].values
                 data = np.frombuffer(text.as_buffer(), dtype=np.uint8)
                 padded = np.concatenate([np.zeros(reach, np.uint8), data, np.zeros(length, np.uint8)])
@@ -207,23 +220,24 @@ def remove_repeats(docs: DataFrame, *, length: int = 200, id_col: str = "doc_id"
                             pa.array(np.full(len(part), batch["id"][i].as_py())),
                             pa.array(part),
                             held.field("anchor").slice(a, len(part)),
-                            held.field("crowded").slice(a, len(part)),
-                            pa.array(np.minimum(len(data) - part, length).astype(np.int32)),
+                                pa.array(np.minimum(len(data) - part, length).astype(np.int32)),
                             binary_rows(views[part]),
                         ],
-                        ["id", "at", "anchor", "crowded", "after", "context"],
+                        ["id", "at", "anchor", "after", "context"],
                     )
 
-    contexts = whole.join(by_doc, "id").mapInArrow(around, "id long, at int, anchor long, crowded boolean, after int, context binary")
+    def contexts(of: DataFrame) -> DataFrame:
+        marked = found.join(of.select("anchor"), "anchor")
+        by_doc = marked.groupBy("id").agg(F.collect_list(F.struct("at", "anchor")).alias("anchors"))
+        return whole.join(by_doc, "id").mapInArrow(around, "id long, at int, anchor long, after int, context binary")
 
     def extend(table: pa.Table) -> pa.Table:
-        table = table.take(pa.compute.sort_indices(table, [("anchor", "ascending")]))
         at, after = table["at"].to_numpy(), table["after"].to_numpy()
         offsets = repeated_offsets(table["anchor"].to_numpy(), matrix(table["context"], reach + length), np.minimum(at, reach), after, length)
         row, first, last = _runs(offsets)
         return pa.table({"id": table["id"].to_numpy()[row], "start": at[row] - last, "end": at[row] - first + length}).cast(pa.schema([("id", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]))
 
-    spread = contexts.where("not crowded").groupBy(F.pmod("anchor", F.lit(tasks)).alias("task"))
+    spread = contexts(repeated.where(F.col("count") <= CROWD)).groupBy(F.pmod("anchor", F.lit(tasks)).alias("task"))
     extended = spread.applyInArrow(extend, "id long, start int, end int")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,7 +253,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 200, id_col: str = "doc_id"
 
     # An anchor that very many texts share would fill a task; its strings are
     # counted instead, which adds up before anything is shuffled.
-    strings = contexts.where("crowded").mapInArrow(windows, "id long, start int, one long, two long").distinct()
+    strings = contexts(repeated.where(F.col("count") > CROWD)).mapInArrow(windows, "id long, start int, one long, two long").distinct()
     often = strings.groupBy("one", "two").count().where("count > 1").select("one", "two")
     counted = strings.join(often, ["one", "two"]).select("id", "start", (F.col("start") + length).alias("end"))
 
@@ -249,7 +263,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 200, id_col: str = "doc_id"
         spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         for batch in batches:
             sizes, spans, kept = [], [], []
-            for text, found in zip(batch["text"], batch["found"]):
+            for text, found in zip(batch["body"], batch["found"]):
                 data = text.as_buffer().to_pybytes() if text.is_valid else b""
                 runs = union_spans([(s["start"], s["end"]) for s in found.as_py() or []])
                 edges = [0, *(x for run in runs for x in run), len(data)]
@@ -259,9 +273,6 @@ def remove_repeats(docs: DataFrame, *, length: int = 200, id_col: str = "doc_id"
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sizes, pa.int64()), pa.array(spans, spans_type), pa.array(kept, pa.binary())], ["id", "n_bytes", "spans", "kept"])
 
     schema = "id long, n_bytes long, spans array<struct<start:int,end:int>>, kept binary"
-    return whole.join(removed, "id", "left").mapInArrow(cut, schema).withColumnRenamed("id", id_col)
+    unnamed = every.where("id is null").withColumn("found", F.lit(None).cast("array<struct<start:int,end:int>>"))
+    return whole.join(removed, "id", "left").unionByName(unnamed).mapInArrow(cut, schema).withColumnRenamed("id", id_col)
 
-
-def sha256(data: bytes) -> str:
-    """Lower-case hexadecimal digest."""
-    return hashlib.sha256(data).hexdigest()
