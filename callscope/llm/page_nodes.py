@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -47,7 +48,8 @@ class PageNodes(HTMLParser):
         self.parents, self.tags, self.attributes = [-1], ["page"], [{}]
         self.pieces: list[tuple[int, int, str, bool]] = []
         self.open: list[tuple[str, int]] = [("page", 0)]
-        self.line = 0
+        self.within = Counter(["page"])  # how many elements of each name are open
+        self.hidden = self.line = 0
         cut = html.rfind("<")
         if cut > html.rfind(">") and re.match(r"<(?:[/!?a-zA-Z]|$)", html[cut:]):
             html = html[:cut]  # the page ends within a tag
@@ -60,7 +62,7 @@ class PageNodes(HTMLParser):
         if tag in VOID:
             return
         inline = tag in INLINE
-        if not inline and any(t == "p" for t, _ in self.open):
+        if not inline and self.within["p"]:
             self._end("p")
         for group in SIBLINGS:
             if tag in group:
@@ -78,24 +80,30 @@ class PageNodes(HTMLParser):
             node = len(self.tags) - 1
             self.line += 1
         self.open.append((tag, node))
+        self.within[tag] += 1
+        self.hidden += tag in HIDDEN
 
     def _end(self, tag: str) -> None:
-        while self.open[-1][0] != tag:
-            self.open.pop()
-        self.open.pop()
+        name = None
+        while name != tag:
+            name, _ = self.open.pop()
+            self.within[name] -= 1
+            self.hidden -= name in HIDDEN
         if tag not in INLINE:
             self.line += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag != "page" and any(t == tag for t, _ in self.open):
+        if tag != "page" and self.within[tag]:
             self._end(tag)
 
     def handle_data(self, data: str) -> None:
-        if not any(t in HIDDEN for t, _ in self.open):
-            self.pieces.append((self.open[-1][1], self.line, data, any(t == "a" for t, _ in self.open)))
+        if not self.hidden:
+            self.pieces.append((self.open[-1][1], self.line, data, self.within["a"] > 0))
 
 
 def _hints(attributes: dict) -> tuple[bool, bool]:
+    if not attributes:
+        return False, False
     words = set(re.findall(r"[a-z]+", " ".join(re.sub(r"(?<=[a-z])(?=[A-Z])", " ", attributes.get(k) or "") for k in ("class", "id", "role")).lower()))
     return bool(words & MAIN_HINTS), bool(words & CLUTTER_HINTS)
 
@@ -120,6 +128,7 @@ def node_features(page: PageNodes) -> np.ndarray:
         nodes[up] += nodes[node]
     for node in range(1, count):
         children[parents[node]].append(node)
+    alike = [Counter(page.tags[x] for x in own_children) for own_children in children]
     rows = np.zeros((count, len(FEATURES)))
     depth = np.zeros(count)
     for node in range(count):
@@ -132,7 +141,7 @@ def node_features(page: PageNodes) -> np.ndarray:
         rows[node] = (
             np.log1p(text[node]), linked[node] / length, 100 * stops[node] / length, np.log1p(text[node] / nodes[node]), own[node] / length,
             text[node] / max(1.0, text[up] if node else length), text[node] / max(1.0, text[0]), depth[node],
-            (node - around[0]) / max(1, around[-1] - around[0]), len(around), sum(page.tags[x] == tag for x in around) if len(around) < 50 else 50,
+            (node - around[0]) / max(1, around[-1] - around[0]), len(around), alike[up][tag] if node else 1,
             tag in HEADINGS, tag == "p", tag in ("ul", "ol", "li"), tag in MAIN_TAGS, tag in CLUTTER_TAGS, main, clutter,
             above[14] or above[16] or above[18], above[15] or above[17] or above[19],
         )
