@@ -13,13 +13,13 @@ import random
 WRAPPERS = (
     "<article {m}>", "<main {m}>", '<div class="content" {m}>', '<div class="post-body" {m}>', '<div id="story" {m}>', "<div {m}>", "<section {m}>",
     '<div class="entry-content" {m}>', '<article class="post" {m}>', '<div role="main" {m}>', '<td class="text" {m}>',
-)
+)
 CLUTTER = (
     '<div class="ad">{s}</div>', '<div class="advertisement"><p>{s}</p></div>', "<aside><h3>{t}</h3><p>{s}</p>{l}</aside>", '<div class="sidebar"><h4>{t}</h4>{l}</div>',
     '<div id="cookie-notice"><p>{s} {s}</p><a href="#">{t}</a></div>', '<div class="newsletter"><p>{s}</p><form><input name="q">{t}</form></div>',
     '<div class="share">{l}</div>', '<div class="related"><h3>{t}</h3>{l}</div>', '<ul class="breadcrumbs"><li><a href="/">{t}</a></li></ul>',
     '<div class="promo"><p>{s}</p></div>', '<div class="gdpr consent">{s} {s}</div>', "<div>{l}</div>", '<div class="sponsored"><p>{s}</p><p>{s}</p></div>',
-)
+)
 COMMENTS = ('<section id="comments"><h2>{t}</h2>{c}</section>', '<div class="comments">{c}</div>', '<ol class="comment-list">{c}</ol>', '<div id="disqus-thread">{c}</div>')
 HEADERS = ("<header><h1>{t}</h1>{l}</header>", "<nav>{l}</nav>", '<div id="header"><a href="/">{t}</a></div>', '<div class="menu">{l}</div>', '<div class="navbar">{l}</div>')
 FOOTERS = ("<footer>&copy; {s}</footer>", '<div id="footer"><p>{s}</p>{l}</div>', "<footer>{l}<p>{s}</p></footer>", '<div class="footer">{s}</div>')

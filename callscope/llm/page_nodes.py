@@ -32,7 +32,7 @@ HEADINGS = frozenset(f"h{i}" for i in range(1, 7))
 FEATURES = (
     "text", "link_share", "sentence_density", "subtree_density", "own_share", "parent_share", "page_share", "depth", "place", "siblings",
     "same_tag_siblings", "heading", "paragraph", "list", "main_tag", "clutter_tag", "main_hint", "clutter_hint", "above_main", "above_clutter",
-)
+)
 
 
 class PageNodes(HTMLParser):
@@ -144,5 +144,5 @@ def node_features(page: PageNodes) -> np.ndarray:
             (node - around[0]) / max(1, around[-1] - around[0]), len(around), alike[up][tag] if node else 1,
             tag in HEADINGS, tag == "p", tag in ("ul", "ol", "li"), tag in MAIN_TAGS, tag in CLUTTER_TAGS, main, clutter,
             above[14] or above[16] or above[18], above[15] or above[17] or above[19],
-        )
+        )
     return rows
