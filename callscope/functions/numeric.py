@@ -11,8 +11,15 @@ def rate_to_long(rate: Column | str) -> Column:
 
     NaN and +/-infinity give 0; every other value is rounded to the nearest
     integer with halves going to the even neighbour (2.5 -> 2, 3.5 -> 4,
-    -2.5 -> -2).  Null stays null.
+    -2.5 -> -2).  A value beyond the range of a long gives the nearest long.
+    Null stays null.
     """
     r = F.col(rate) if isinstance(rate, str) else rate
     finite = ~F.isnan(r) & (F.abs(r) != F.lit(float("inf")))
-    return F.when(r.isNull(), F.lit(None)).when(finite, F.rint(r)).otherwise(F.lit(0.0)).cast("long")
+    return (
+        F.when(r.isNull(), F.lit(None).cast("long"))
+        .when(~finite, F.lit(0))
+        .when(r >= 2.0**63, F.lit(2**63 - 1))
+        .when(r <= -(2.0**63), F.lit(-(2**63)))
+        .otherwise(F.rint(r).cast("long"))
+    )

@@ -19,11 +19,14 @@ from pyspark.sql import types as T
 
 def lg_k_for(rsd: float) -> int:
     """Sketch size (log2 of registers) whose relative standard error,
-    about 1.04 / sqrt(2^lg_k), is at most ``rsd``."""
+    about 1.04 / sqrt(2^lg_k), is at most ``rsd``.  The largest sketch keeps
+    about 0.0007; less raises."""
     if rsd <= 0:
         raise ValueError("rsd must be positive")
     lg_k = math.ceil(math.log2((1.04 / rsd) ** 2))
-    return min(max(lg_k, 4), 21)
+    if lg_k > 21:
+        raise ValueError("rsd is too small for a sketch; count exactly instead")
+    return max(lg_k, 4)
 
 
 def distinct_key(col: Column, data_type: T.DataType) -> Column:

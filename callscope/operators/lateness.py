@@ -14,16 +14,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.time import utc_floor
+from callscope.workspace import written
 
 HOUR_SECONDS = 3600
 
 
+UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
+
+
 def _seconds(interval: str) -> int:
-    """Length in seconds of a duration string such as ``'30 minutes'``."""
-    amount, unit = interval.strip().split(None, 1)
-    unit = unit.rstrip("s").lower()
-    factor = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit]
-    return int(float(amount) * factor)
+    """Length in seconds of a duration such as ``'1 hour 30 minutes'``."""
+    words = interval.lower().removeprefix("interval").split()
+    if not words or len(words) % 2:
+        raise ValueError(f"not a duration: {interval!r}")
+    return int(sum(float(n) * UNIT_SECONDS[unit.rstrip("s")] for n, unit in zip(words[::2], words[1::2])))
 
 
 def hourly_watermarks(
@@ -72,7 +76,8 @@ def mark_late_rows(
     ts_us = F.unix_micros(F.col(time_col))
     window_end_us = ts_us - F.pmod(ts_us, F.lit(win_us)) + F.lit(win_us)
     rows = df.withColumn("batch_start", utc_floor(F.col(arrival_col), batch_seconds))
-    joined = rows.join(marks, "batch_start", "left")
+    # one row per batch, so its true size keeps the rows from being shuffled
+    joined = rows.join(written(marks, "watermarks"), "batch_start", "left")
     late = F.coalesce(window_end_us <= F.unix_micros(F.col("watermark")), F.lit(False))
     return joined.withColumn("late", late)
 

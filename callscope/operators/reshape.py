@@ -91,15 +91,16 @@ def array_values(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def discover_array_values(df: DataFrame, column: str, max_values: int = 1000) -> list:
+def discover_array_values(df: DataFrame, column: str, max_values: int | None = None) -> list:
     """The sorted distinct values of an array column, fetched to the driver.
 
-    The values become column names, so the driver must know them; the
-    fetch is bounded by ``max_values`` and fails loudly above it rather
-    than dropping values.
+    The values become column names, so the driver must know them.  A caller
+    who expects few can set ``max_values``; more than that raise an error
+    before they are all fetched.
     """
-    rows = array_values(df, column).limit(max_values + 1).collect()
-    if len(rows) > max_values:
+    found = array_values(df, column)
+    rows = (found if max_values is None else found.limit(max_values + 1)).collect()
+    if max_values is not None and len(rows) > max_values:
         raise ValueError(f"column {column!r} holds more than {max_values} distinct values")
     return sorted((r["value"] for r in rows), key=lambda v: (str(type(v)), v))
 
@@ -109,7 +110,7 @@ def expand_array(
     column: str,
     values: Iterable | None = None,
     *,
-    max_values: int = 1000,
+    max_values: int | None = None,
     on_collision: str = "raise",
 ) -> DataFrame:
     """Append one 0/1 ``INT`` column ``<column>_<value>`` per value.

@@ -220,11 +220,54 @@ def run_status(events: DataFrame) -> DataFrame:
     return runs.withColumn("status", status).drop("_term")
 
 
+def executor_idle_seconds(changes: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Per application: ``app_name``, ``held_s`` (seconds that executors were
+    held), ``idle_s`` (those in which no task ran on them) and ``idle_share``.
+
+    An executor is held from an added event to the next removed one, or to the
+    last thing its application's telemetry shows.  Starts and ends, of executors
+    and tasks, are steps on one time line per executor; steps at the same time
+    are added up first.
+    """
+    key = F.struct("app_id", "executor_id")
+    distinct = changes.dropDuplicates(["app_id", "seq"])
+    order = Window.partitionBy("app_id", "executor_id").orderBy("time_ms", "seq")
+    state = (F.col("delta") > 0).cast("int")
+    states = distinct.withColumn("held", state - F.coalesce(F.lag(state).over(order), F.lit(0))).withColumn("last", F.lead(state).over(order).isNull())
+    finished = F.unix_millis("finished_at")
+    none = F.lit(0)
+    spans = tasks.where(F.col("finished_at").isNotNull() & (F.col("duration_ms") > 0))
+    seen = changes.select("app_id", "time_ms").union(tasks.select("app_id", finished)).groupBy("app_id").agg(F.max("time_ms").alias("end_ms"))
+    open_ = states.where(F.col("last") & (F.col("delta") > 0)).alias("o").join(seen.alias("s"), F.expr("o.app_id <=> s.app_id"))
+    steps = (
+        states.select(key.alias("k"), F.col("time_ms").alias("at"), F.col("held"), none.alias("running"))
+        .union(open_.select(F.struct("o.app_id", "o.executor_id"), "end_ms", F.lit(-1), none))
+        .union(spans.select(key, finished - F.col("duration_ms"), none, F.lit(1)))
+        .union(spans.select(key, finished, none, F.lit(-1)))
+    )
+    timeline = Window.partitionBy("k").orderBy("at")
+    level = steps.groupBy("k", "at").agg(F.sum("held").alias("held"), F.sum("running").alias("running"))
+    lengths = level.select(
+        "k",
+        (F.lead("at").over(timeline) - F.col("at")).alias("ms"),
+        F.sum("held").over(timeline).alias("held"),
+        F.sum("running").over(timeline).alias("running"),
+    )
+    used = lengths.where("held > 0").groupBy(F.col("k.app_id").alias("app_id")).agg(
+        (F.sum("ms") / 1000).alias("held_s"), (F.coalesce(F.sum(F.when(F.col("running") == 0, F.col("ms"))), none) / 1000).alias("idle_s")
+    )
+    apps = changes.groupBy("app_id").agg(F.min("app_name").alias("app_name"))
+    joined = apps.alias("a").join(used.alias("u"), F.expr("a.app_id <=> u.app_id"), "left")
+    held, idle = F.coalesce("held_s", F.lit(0.0)), F.coalesce("idle_s", F.lit(0.0))
+    share = F.when(held > 0, idle / held)
+    return joined.select("a.app_id", "app_name", held.alias("held_s"), idle.alias("idle_s"), share.alias("idle_share"))
+
+
 def exception_class(exception_col: str = "exception"):
-    """The part of an exception's first line before its first ``:``, trimmed
-    (the whole first line when it has no ``:``)."""
+    """The part of an exception's first line before its first ``:``, without
+    white space around it (the whole first line when it has no ``:``)."""
     first_line = F.substring_index(F.col(exception_col), "\n", 1)
-    return F.trim(F.substring_index(first_line, ":", 1))
+    return F.regexp_replace(F.substring_index(first_line, ":", 1), r"^\s+|\s+$", "")
 
 
 def top_k(df: DataFrame, k: int, order: Sequence, rank_name: str = "rank") -> DataFrame:

@@ -186,8 +186,8 @@ def metric_rollup_partitioned_write(
     read back one day and metric; the filter prunes every other folder."""
     path = output_dir or run_dir(spark, "metric_rollup_partitioned")
     write_partitioned_rollup(rollup.window_rollup(_metrics(spark, data_dir), with_date=True), path)
-    stored = read_partitioned_rollup(spark, path)
-    return stored.where((F.col("window_date") == F.lit(day).cast("date")) & (F.col("metric") == F.lit(metric)))
+    one = (F.col("window_date") == F.lit(day).cast("date")) & (F.col("metric") == F.lit(metric))
+    return read_partitioned_rollup(spark, path, folders=one)
 
 
 def value_percentiles(
@@ -245,7 +245,7 @@ def window_percentiles(spark: SparkSession, data_dir: str, window: str = "10 min
     )
 
 
-def window_distinct_calls_approx(spark: SparkSession, data_dir: str, window: str = "10 minutes", rsd: float = 0.02) -> DataFrame:
+def window_distinct_calls_approx(spark: SparkSession, data_dir: str, window: str = "10 minutes", rsd: float = 0.008) -> DataFrame:
     """Rows (exact) and approximate distinct calls per country and window,
     from one mergeable sketch per group."""
     df = _metrics(spark, data_dir).where(F.col("timestamp").isNotNull())

@@ -160,7 +160,7 @@ GROUP BY tag
 """
 
 
-def tags_onehot_discovered(spark: SparkSession, data_dir: str, max_values: int = 1000) -> DataFrame:
+def tags_onehot_discovered(spark: SparkSession, data_dir: str, max_values: int | None = None) -> DataFrame:
     """One 0/1 column per distinct tag value found in the data, input
     columns kept.  Tags that differ only in case (``vip``, ``VIP``) each get
     a column; the later one is suffixed ``__2`` because Spark resolves

@@ -581,12 +581,18 @@ def stream_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL for failure reasons.
 STREAM_FAILURE_REASONS_SQL = _RUNS_SQL + """
-SELECT stream_name, trim(split_part(split_part(exception, chr(10), 1), ':', 1)) AS exception_class,
+SELECT stream_name, regexp_replace(split_part(split_part(exception, chr(10), 1), ':', 1), '^\\s+|\\s+$', '', 'g') AS exception_class,
        count(*) AS failed_runs, max(last_terminated_at) AS last_failure_at
 FROM st WHERE status = 'failed' GROUP BY ALL
 """
 
 
+def executor_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per application: executor-seconds held and those with no task running,
+    to find applications that hold executors they do not use."""
+    return tm.executor_idle_seconds(_t(spark, data_dir, "executor_changes"), _t(spark, data_dir, "task_ends"))
+
+
 def stream_restart_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stream query: runs, failed runs, restarts, time down between a
     terminated run and the next start, and runs that repeated the last

@@ -2,7 +2,6 @@
 
 from callscope.streaming.rollup_stream import (
     drain,
-    dropped_by_watermark,
     live_rollup_table,
     rollup_landed_files,
     rollup_stream_frame,
@@ -12,7 +11,6 @@ from callscope.streaming.rollup_stream import (
 
 __all__ = [
     "drain",
-    "dropped_by_watermark",
     "live_rollup_table",
     "rollup_landed_files",
     "rollup_stream_frame",

@@ -16,7 +16,6 @@ repeating a window.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import StreamingQueryException
@@ -25,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from callscope.operators.rollup import METRIC_KEYS, flatten_window, window_aggregate
 from callscope.sources.metrics import metric_file_stream
-from callscope.sources.rollup_store import read_partitioned_rollup
+from callscope.sources.rollup_store import read_partitioned_rollup, with_exact_metric
 
 DEFAULT_WINDOW = "10 minutes"
 DEFAULT_WATERMARK = "30 minutes"
@@ -130,7 +129,7 @@ def start_metric_rollup(
     # The emitted windows are few; gathering each output folder's rows into
     # one task writes one file per folder per batch instead of one per state
     # partition.
-    rolled = rolled.repartition(*partition_by)
+    rolled = with_exact_metric(rolled.repartition(*partition_by))
     writer = (
         rolled.writeStream.format("parquet")
         .outputMode("append")
@@ -198,41 +197,17 @@ def live_rollup_table(
     return _start_with_conf(spark, state_partitions, lambda: writer.toTable(table_name))
 
 
-def drain(query: StreamingQuery, settle_s: float = 10.0, poll_s: float = 0.1) -> None:
+def drain(query: StreamingQuery) -> None:
     """Stop a running query once it has processed every available file and
     the batch after it, which closes the windows its watermark passed.
 
-    After the last data batch, a processing-time or back-to-back query runs
-    one more batch without data when the watermark moved; ``settle_s``
-    bounds the wait for it.  Queries started with ``available_now`` stop by
-    themselves and need no draining.
+    Queries started with ``available_now`` stop by themselves and need no
+    draining.
     """
     query.processAllAvailable()
-    last = query.lastProgress["batchId"] if query.lastProgress else -1
-    deadline = time.monotonic() + settle_s
-    while query.isActive and time.monotonic() < deadline:
-        progress = query.lastProgress
-        if progress and progress["batchId"] > last:
-            break
-        time.sleep(poll_s)
     query.stop()
 
 
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Late input the query's state operator dropped, summed over the
-    progress reports the query still holds.
-
-    Spark counts after the map-side partial aggregation, so this is the
-    number of dropped (key, window) groups per partition, not input rows;
-    ``callscope.operators.lateness`` measures late rows exactly in batch.
-    """
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) or []:
-            total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-    return total
-
-
 def run_with_restarts(
     start: Callable[[], StreamingQuery],
     *,

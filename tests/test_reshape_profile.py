@@ -13,47 +13,33 @@ from callscope.operators import profile, quantiles, reshape
 from callscope.plans import profiles as P
 
 
-def users(spark):
-    schema = "uuid string, name string, tags array<string>"
-    return spark.createDataFrame(
-        [
-            ("uuid1", "Scott", ["old", "tall", "tired", "stressed"]),
-            ("uuid2", "Joe", ["young", "short", "energetic", "stress-free"]),
-        ],
-        schema,
-    )
+def callers(spark):
+    """Callers with the networks that they were seen on."""
+    rows = [(11, ["wifi", "5g", "roaming-eu"]), (12, ["cable"]), (13, ["5g", "cable"])]
+    return spark.createDataFrame(rows, "caller int, seen array<string>")
 
 
-def books(spark, n):
-    schema = "uuid string, name string, author struct<uuid: string, name: string, age: int>"
-    rows = [
-        ("book1", "Annihilation", ("a101", "Jeff Vandermeer", 50)),
-        ("book2", "Authority", ("a101", "Jeff Vandermeer", 50)),
-        ("book3", "Acceptance", ("a101", "Jeff Vandermeer", 50)),
-        ("book4", "The Way of Kings", ("a102", "Brandon Sanderson", 43)),
-        ("book5", "Words of Radiance", ("a102", "Brandon Sanderson", 43)),
-        ("book6", "OathBringer", ("a102", "Brandon Sanderson", 43)),
-        ("book7", "The Throne of Glass", ("a102", None, 35)),
-        ("book8", "The Queen of Fire", ("a102", None, 35)),
-    ]
-    return spark.createDataFrame(rows[:n], schema)
+def handsets(spark):
+    """Calls with the handset they were made on, parts of it unknown."""
+    rows = [(1, "in", ("h-7", "north", 3)), (2, "out", ("h-7", "north", 3)), (3, "out", ("h-9", "", 1)), (4, "in", ("h-9", "", 1)), (5, "in", ("h-4", None, 8))]
+    return spark.createDataFrame(rows, "call int, direction string, handset struct<serial: string, region: string, age: int>")
 
 
 def test_expand_discovered_keeps_inputs(spark):
-    out = reshape.expand_array(users(spark), "tags")
-    assert len(out.columns) == 11
-    assert out.columns[:3] == ["uuid", "name", "tags"]
-    assert "tags_stress-free" in out.columns
-    flags = {r["uuid"]: r for r in out.collect()}
-    assert flags["uuid1"]["tags_old"] == 1 and flags["uuid2"]["tags_old"] == 0
+    out = reshape.expand_array(callers(spark), "seen")
+    assert out.columns == ["caller", "seen", "seen_5g", "seen_cable", "seen_roaming-eu", "seen_wifi"]
+    assert {r[0]: tuple(r)[2:] for r in out.collect()} == {11: (1, 0, 1, 1), 12: (0, 1, 0, 0), 13: (1, 1, 0, 0)}
 
 
 def test_expand_given_list(spark):
-    vocab = ["old", "stressed", "young", "stress-free"]
-    out = reshape.expand_array(users(spark), "tags", vocab)
-    assert out.columns == ["uuid", "name", "tags"] + [f"tags_{v}" for v in vocab]
-    got = {r["uuid"]: [r[f"tags_{v}"] for v in vocab] for r in out.collect()}
-    assert got == {"uuid1": [1, 1, 0, 0], "uuid2": [0, 0, 1, 1]}
+    out = reshape.expand_array(callers(spark), "seen", ["wifi", "satellite"])
+    assert out.columns == ["caller", "seen", "seen_wifi", "seen_satellite"]
+    assert sorted((r[0], r[2], r[3]) for r in out.collect()) == [(11, 1, 0), (12, 0, 0), (13, 0, 0)]
+
+
+def test_expand_takes_every_value_found(spark):
+    df = spark.range(1200).select(F.array(F.concat(F.lit("v"), "id")).alias("t"))
+    assert len(reshape.expand_array(df, "t").columns) == 1201
 
 
 def test_expand_odd_arrays(spark):
@@ -76,24 +62,20 @@ def test_expand_integer_elements(spark):
     assert out.columns == ["id", "t", "t_1", "t_2", "t_3"]
 
 
-def test_flatten_then_sql(spark):
-    flat = reshape.flatten_struct(books(spark, 3), "author")
-    assert flat.columns == ["uuid", "name", "author", "author_uuid", "author_name", "author_age"]
-    flat.createOrReplaceTempView("library")
-    rows = spark.sql("select count(*) as stock, author_uuid from library group by author_uuid").collect()
-    assert [(r["stock"], r["author_uuid"]) for r in rows] == [(3, "a101")]
-
-
-def test_distinct_counts_of_books(spark):
-    flat = reshape.flatten_struct(books(spark, 6), "author")
-    got = {r["name"]: r["distinct"] for r in profile.distinct_column_values(flat).collect()}
-    assert got == {"uuid": 6, "name": 6, "author": 2, "author_uuid": 2, "author_name": 2, "author_age": 2}
+def test_flattened_columns_are_open_to_sql(spark):
+    flat = reshape.flatten_struct(handsets(spark), "handset")
+    assert flat.columns == ["call", "direction", "handset", "handset_serial", "handset_region", "handset_age"]
+    flat.createOrReplaceTempView("calls_by_handset")
+    oldest = spark.sql("select direction, max(handset_age) from calls_by_handset where handset_serial <> 'h-7' group by 1")
+    assert sorted(map(tuple, oldest.collect())) == [("in", 8), ("out", 1)]
 
 
-def test_missing_counts_of_books(spark):
-    flat = reshape.flatten_struct(books(spark, 8), "author")
-    got = {r["name"]: r["missing"] for r in profile.missing_column_values(flat).collect()}
-    assert got == {"uuid": 0, "name": 0, "author": 0, "author_uuid": 0, "author_name": 2, "author_age": 0}
+def test_profile_of_flattened_calls(spark):
+    flat = reshape.flatten_struct(handsets(spark), "handset").drop("handset")
+    distinct = {r["name"]: r["distinct"] for r in profile.distinct_column_values(flat).collect()}
+    missing = {r["name"]: r["missing"] for r in profile.missing_column_values(flat).collect()}
+    assert distinct == {"call": 5, "direction": 2, "handset_serial": 3, "handset_region": 2, "handset_age": 3}
+    assert missing == {"call": 0, "direction": 0, "handset_serial": 0, "handset_region": 3, "handset_age": 0}
 
 
 def test_flatten_types_and_fills(spark):
