@@ -28,7 +28,7 @@ COMPONENTS = 8 * TREES
 LIKELY = 0.56
 #: A region with more documents than this is split by a longer prefix.
 REGION = 20_000
-#: Most documents that are compared with each other in one task.
+#: Documents of a candidate cluster whose full sets meet in one task.
 BLOCK = 4_000
 
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, 256 + COMPONENTS + 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -85,30 +85,25 @@ def _merge(labels: np.ndarray, near: np.ndarray) -> None:
         labels[np.isin(labels, met)] = met[0]
 
 
-def likely_groups(sigs: np.ndarray, depth: int = 0) -> np.ndarray:
+def likely_groups(sigs: np.ndarray) -> np.ndarray:
     """A label for each row of a region; rows that are likely to be similar, or
-    connected by such rows, share it.  Columns are in the order of the tree."""
-    labels = np.arange(len(sigs))
-    least = LIKELY * sigs.shape[1]
-    if len(sigs) <= BLOCK:
-        for i in range(len(sigs) - 1):
-            alike = (sigs[i + 1 :] == sigs[i]).sum(axis=1) >= least
+    connected by such rows, share it.
+
+    Each group grows from its first row over the rows that have no group yet, so
+    a crowd of copies is gone after a few steps.
+    """
+    labels, least = np.arange(len(sigs)), LIKELY * sigs.shape[1]
+    rows, columns = labels.copy(), np.ascontiguousarray(sigs.T)
+    while len(rows):
+        group, waiting = rows[0], [rows[0]]
+        rows, columns = rows[1:], columns[:, 1:]
+        while waiting:
+            row = waiting.pop()
+            labels[row] = group
+            alike = (columns == sigs[row][:, None]).view(np.uint8).sum(axis=0, dtype=np.uint8) >= least
             if alike.any():
-                _merge(labels, np.append(np.flatnonzero(alike) + i + 1, i))
-        return labels
-    # Crowded: neighbours in sorted order, then each branch by itself.
-    order = np.lexsort(sigs.T[::-1])
-    for a, b in zip(order[:-1], order[1:]):
-        if labels[a] != labels[b] and (sigs[a] == sigs[b]).sum() >= least:
-            _merge(labels, np.array([a, b]))
-    while depth < sigs.shape[1] and (sigs[:, depth] == sigs[0, depth]).all():
-        depth += 1
-    if depth < sigs.shape[1]:
-        for value in np.unique(sigs[:, depth]):
-            rows = np.flatnonzero(sigs[:, depth] == value)
-            below = likely_groups(sigs[rows], depth + 1)
-            for label in np.unique(below):
-                _merge(labels, rows[below == label])
+                waiting += rows[alike].tolist()
+                rows, columns = rows[~alike], columns[:, ~alike]
     return labels
 
 
@@ -192,16 +187,16 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     in_trees = distinct.select("id", "sig", F.posexplode("keys").alias("tree", "key"))
     crowded = in_trees.groupBy("key").count().where(F.col("count") > REGION).select("key", F.lit(True).alias("crowded"))
     further = F.substring("sig", F.col("tree") * 8 + 3, F.lit(4))
-    placed = in_trees.join(crowded, "key", "left").withColumn("key", F.when(F.col("crowded"), F.xxhash64("key", further)).otherwise(F.col("key")))
+    placed = in_trees.join(crowded, "key", "left").withColumn("key", F.when(F.col("crowded"), F.xxhash64("key", further)).otherwise(F.col("key"))).drop("tree")
     regions = max(1, distinct.count() * TREES // (2 * REGION))
 
     def candidates(table: pa.Table) -> pa.Table:
         table = table.sort_by([("key", "ascending"), ("id", "ascending")])
-        ids, keys, tree = (table[c].to_numpy() for c in ("id", "key", "tree"))
+        ids, keys = table["id"].to_numpy(), table["key"].to_numpy()
         sigs = matrix(table["sig"], COMPONENTS)
         found = [(ids[:0], ids[:0])]
         for a, b in _groups(keys):
-            found.append(_star(ids[a:b], likely_groups(np.roll(sigs[a:b], -8 * int(tree[a]), axis=1))))
+            found.append(_star(ids[a:b], likely_groups(sigs[a:b])))
         return pa.table({"a": np.concatenate([f[0] for f in found]), "b": np.concatenate([f[1] for f in found])})
 
     grouped = placed.groupBy(F.pmod("key", F.lit(regions)).alias("region"))

@@ -55,6 +55,20 @@ def test_near_duplicates(spark, texts):
     assert all(r["n_shingles"] == len(brute_force.shingles(texts[r["doc_id"]])) for r in got)
 
 
+def test_likely_groups_follow_chains_and_crowds():
+    draw = np.random.default_rng(4)
+    chain, crowd = [draw.integers(0, 256, 96, dtype=np.uint8)], draw.integers(0, 256, 96, dtype=np.uint8)
+    for _ in range(40):  # each row shares some 70 % with the one before
+        row = chain[-1].copy()
+        row[draw.choice(96, 28, replace=False)] = draw.integers(0, 256, 28)
+        chain.append(row)
+    rows = np.array([*chain, *[crowd] * 5_000, *draw.integers(0, 256, (50, 96), dtype=np.uint8)])
+    order = draw.permutation(len(rows))
+    labels = np.empty(len(rows), dtype=int)
+    labels[order] = near_duplicates.likely_groups(rows[order])
+    assert len(set(labels[:41])) == len(set(labels[41:5041])) == 1 and len(set(labels)) == 52
+
+
 def test_personal_data_spans():
     # addresses and numbers made up for the test
     parts = ["a@b.c@d.ef", "x@y", "1.2.3.4.5.6.7.8", "999.1.1.1", "4111 1111 1111 1111", "+1 (555) 010-9999", "+12", "12-34 5", "-", " ", "é", ".", "@", "a..b@c-d.e"]
