@@ -2,16 +2,20 @@
 
 ``percentile_approx`` builds a Greenwald-Khanna summary per partition and
 merges them, so it never holds a group's values in memory.  Exact quantiles
-are found by rank: the value range holding the requested rank is narrowed
-with sketch quantiles until it is small, then its values are compacted to
-(value, count) pairs and ranked exactly.
+are found by rank in three scans: sketch quantiles bracket every requested
+rank, the rows between them are counted, and only the values of the pieces that
+hold a rank are compacted to (value, count) pairs and ranked.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Sequence
 from decimal import ROUND_CEILING, Decimal
+from functools import reduce
+from itertools import accumulate
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,8 +72,6 @@ def percentiles(
     column: str,
     probabilities: Sequence[float] = (0.25, 0.5, 0.75),
     relative_error: float = 1e-4,
-    *,
-    exact_max_rank_rows: int = 2_000_000,
 ) -> DataFrame:
     """``(percentile, value)`` rows, labelled ``p25``, ``p50``, ...
 
@@ -80,106 +82,50 @@ def percentiles(
     """
     probs = _probabilities(probabilities)
     if relative_error == 0:
-        return exact_percentiles(df, column, probs, max_rank_rows=exact_max_rank_rows)
+        return exact_percentiles(df, column, probs)
     acc = accuracy_for(relative_error)
     values = _clean_values(df, column)
     q = F.percentile_approx("v", [float(p) for p in probs], acc)
     return values.agg(_labelled(q, probs).alias("z")).select(F.inline("z"))
 
 
-def _in_range(lo: float | None, hi: float | None) -> Column:
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (F.col("v") > F.lit(lo))
-    if hi is not None:
-        cond = cond & (F.col("v") <= F.lit(hi))
-    return cond
-
-
-def _narrow(values: DataFrame, k: int, n: int, *, buckets: int, max_rank_rows: int, max_rounds: int = 8):
-    """The value range ``(lo, hi]`` holding the k-th smallest value, with
-    the number of values at or below ``lo``.
-
-    Each round cuts the current range into ``buckets`` pieces at sketch
-    quantiles, counts the rows per piece in one pass (a result of at most
-    ``buckets`` rows), and keeps the piece holding rank k, until the range
-    holds at most ``max_rank_rows`` rows or stops narrowing.
-    """
-    lo, hi, below, inside = None, None, 0, n
-    for _ in range(max_rounds):
-        if inside <= max_rank_rows:
-            break
-        sub = values.where(_in_range(lo, hi))
-        split = [i / buckets for i in range(1, buckets)]
-        bounds = sub.agg(F.percentile_approx("v", split, 10 * buckets).alias("b")).first()["b"] or []
-        bounds = sorted(set(bounds))
-        bound_arr = F.array(*[F.lit(float(b)) for b in bounds])
-        piece = F.size(F.filter(bound_arr, lambda b: b < F.col("v")))
-        counts = sorted((r["p"], r["c"]) for r in sub.groupBy(piece.alias("p")).agg(F.count(F.lit(1)).alias("c")).collect())
-        edges = [lo] + bounds + [hi]
-        before, new = below, (lo, hi, below, inside)
-        for p, c in counts:
-            if before + c >= k:
-                new = (edges[p], edges[p + 1], before, c)
-                break
-            before += c
-        if new[:2] == (lo, hi):
-            break
-        lo, hi, below, inside = new
-    return lo, hi, below
-
-
-def _values_at_ranks(values: DataFrame, lo, hi, below: int, ranks: list[int]) -> dict[int, float]:
-    """Exact values at several ranks inside one range: its values are
-    compacted to (value, count) and ranked in one task."""
-    compact = values.where(_in_range(lo, hi)).groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    running = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = compact.withColumn("cum", F.sum("c").over(running) + F.lit(below))
-    hit_any = F.lit(False)
-    for k in ranks:
-        hit_any = hit_any | ((F.col("cum") >= F.lit(k)) & (F.col("cum") - F.col("c") < F.lit(k)))
-    rows = ranked.where(hit_any).select("v", "c", "cum").collect()
-    out = {}
-    for k in ranks:
-        for r in rows:
-            if r["cum"] >= k > r["cum"] - r["c"]:
-                out[k] = r["v"]
-    return out
-
-
-def exact_percentiles(
-    df: DataFrame,
-    column: str,
-    probabilities: Sequence[float],
-    *,
-    buckets: int = 64,
-    max_rank_rows: int = 2_000_000,
-) -> DataFrame:
+def exact_percentiles(df: DataFrame, column: str, probabilities: Sequence[float], *, bracket: float = 1e-4) -> DataFrame:
     """Exact ``(percentile, value)``: the smallest value v with at least q*n
     values at or below it.
 
-    No task ranks more than about ``max_rank_rows`` rows: larger inputs are
-    narrowed round by round to the value range holding the requested rank
-    (see ``_narrow``), and equal values collapse to one row before
-    ranking, so a value repeated in a third of the rows costs one row.
-    Every round is a distributed aggregate with a result of at most
-    ``buckets`` rows.
+    The table is scanned three times, whatever its size and the number of
+    probabilities.  About ``4 * bracket`` of the rows around each requested rank
+    are ranked, in one task per piece.  Equal values collapse to one row before
+    that, so a value repeated in a third of the rows costs one row.
     """
     probs = _probabilities(probabilities)
     spark = df.sparkSession
     values = _clean_values(df, column)
-    n = values.count()
+    around = sorted({min(1.0, max(0.0, p + side * bracket)) for p in probs for side in (-2, 2)})
+    n, edges = values.agg(F.count("v"), F.percentile_approx("v", around, accuracy_for(bracket))).first()
     schema = "percentile string, value double"
     if not n:
         return spark.createDataFrame([], schema)
-    ranges: dict[tuple, list[int]] = {}
-    for p in probs:
-        k = target_rank(p, n)
-        ranges.setdefault(_narrow(values, k, n, buckets=buckets, max_rank_rows=max_rank_rows), []).append(k)
-    found: dict[int, float] = {}
-    for (lo, hi, below), ranks in ranges.items():
-        found.update(_values_at_ranks(values, lo, hi, below, ranks))
-    rows = [(percentile_label(p), found[target_rank(p, n)]) for p in probs]
+    # Piece i holds the values above edge i - 1, up to edge i.
+    edges = sorted(set(edges))
+    piece = F.size(F.filter(F.array(*map(F.lit, edges)), lambda edge: edge < F.col("v")))
+    counts = dict(values.groupBy(piece).count().collect())
+    ends = list(accumulate(counts.get(i, 0) for i in range(len(edges) + 1)))
+    ranks = {p: target_rank(p, n) for p in probs}
+    wanted = {bisect_left(ends, k) for k in ranks.values()}
+
+    def within(i: int) -> Column:
+        above = F.col("v") > edges[i - 1] if i else F.lit(True)
+        return above & (F.col("v") <= edges[i] if i < len(edges) else F.lit(True))
+
+    inside = values.where(reduce(or_, map(within, sorted(wanted))))
+    compact = inside.groupBy("v").agg(F.count(F.lit(1)).alias("c")).withColumn("piece", piece)
+    running = Window.partitionBy("piece").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    below = F.array(*[F.lit(end - counts.get(i, 0)) for i, end in enumerate(ends)])
+    ranked = compact.select("v", "c", (F.sum("c").over(running) + F.get(below, F.col("piece"))).alias("last"))
+    holds = reduce(or_, [(F.col("last") >= k) & (F.col("last") - F.col("c") < k) for k in set(ranks.values())])
+    found = ranked.where(holds).collect()
+    rows = [(percentile_label(p), next(r.v for r in found if r.last >= k > r.last - r.c)) for p, k in ranks.items()]
     return spark.createDataFrame(rows, schema)
 
 

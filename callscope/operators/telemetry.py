@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.numeric import rate_to_long
@@ -278,3 +278,42 @@ def top_k(df: DataFrame, k: int, order: Sequence, rank_name: str = "rank") -> Da
     """
     head = df.orderBy(*order).limit(k)
     return head.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def state_growth(progress: DataFrame) -> DataFrame:
+    """Per run and batch: state rows and memory over all stateful operators,
+    their change since the run's batch before, and the share of the input that
+    the watermark dropped.  Several operators may each drop a row, so the share
+    can pass 100; it is null for a batch without input."""
+
+    def total(field: str) -> Column:
+        summed = F.aggregate("state_operators", F.lit(0).cast("long"), lambda n, op: n + F.coalesce(op[field], F.lit(0)))
+        return F.coalesce(summed, F.lit(0))
+
+    def change(name: str) -> Column:
+        before = F.lag(name).over(Window.partitionBy("run_id").orderBy("batch_id"))
+        return (F.col(name) - before).alias(f"{name}_change")
+
+    batches = progress.dropDuplicates(["run_id", "batch_id"]).withColumns(
+        {
+            "state_rows": total("num_rows_total"),
+            "memory_bytes": total("memory_used_bytes"),
+            "dropped_rows": total("num_rows_dropped_by_watermark"),
+        }
+    )
+    lost = F.when(F.col("num_input_rows") != 0, 100.0 * F.col("dropped_rows") / F.col("num_input_rows"))
+    return batches.select(
+        "run_id",
+        "batch_id",
+        "query_id",
+        "app_name",
+        "stream_name",
+        "reported_at",
+        F.col("num_input_rows").alias("input_rows"),
+        "state_rows",
+        change("state_rows"),
+        "memory_bytes",
+        change("memory_bytes"),
+        "dropped_rows",
+        lost.alias("loss_percentage"),
+    )

@@ -451,3 +451,43 @@ FROM k, f
 WHERE to_timestamp(win * 600 + 600) <= f.fw
 GROUP BY metric, countryCode, win
 """
+
+
+#: Measurements that a call record shows side by side.
+CALL_MEASUREMENTS = ("connect_duration", "loss_percentage", "jitter_ms", "round_trip_ms", "mos")
+
+
+def call_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per call: its time span, commonest country and direction, and its
+    latest value of each quality measurement.  Redelivered rows count once."""
+    rows = _metrics(spark, data_dir).where(F.col("uuid").isNotNull()).distinct()
+
+    def latest(metric: str):
+        held = F.when(F.col("metric") == metric, F.struct("received_at", "value"))
+        return F.max(held)["value"].alias(metric)
+
+    def commonest(column: str):
+        return F.mode(F.nullif(F.col(column), F.lit("")), True).alias(column)
+
+    return rows.groupBy("uuid").agg(
+        F.min("timestamp").alias("first_at"),
+        F.max("timestamp").alias("last_at"),
+        commonest("countryCode"),
+        commonest("callDirection"),
+        F.count(F.lit(1)).alias("measurements"),
+        *map(latest, CALL_MEASUREMENTS),
+    )
+
+
+# Reference SQL for call records.
+CALL_RECORDS_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM call_metrics WHERE uuid IS NOT NULL),
+c AS (SELECT uuid, first(t ORDER BY n DESC, t) AS t
+      FROM (SELECT uuid, countryCode AS t, count(*) AS n FROM r WHERE countryCode <> '' GROUP BY ALL) GROUP BY uuid),
+d AS (SELECT uuid, first(t ORDER BY n DESC, t) AS t
+      FROM (SELECT uuid, callDirection AS t, count(*) AS n FROM r WHERE callDirection <> '' GROUP BY ALL) GROUP BY uuid)
+SELECT r.uuid, min("timestamp") AS first_at, max("timestamp") AS last_at, any_value(c.t) AS countryCode,
+       any_value(d.t) AS callDirection, count(*) AS measurements,
+       {", ".join(f"first(value ORDER BY received_at DESC, value DESC) FILTER (WHERE metric = '{m}') AS {m}" for m in CALL_MEASUREMENTS)}
+FROM r LEFT JOIN c ON c.uuid = r.uuid LEFT JOIN d ON d.uuid = r.uuid GROUP BY r.uuid
+"""

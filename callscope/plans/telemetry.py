@@ -1,7 +1,7 @@
 """Jobs over Spark run telemetry: tasks, executors, SQL executions, streams.
 
 Inputs are the flat telemetry tables ``task_ends``, ``executor_changes``,
-``sql_executions``, ``query_progress`` and ``query_events``.  Executor,
+``sql_executions``, ``query_progress``, ``query_state`` and ``query_events``.  Executor,
 stage, task and execution ids are unique only within one application, so
 every job keys by ``app_id`` first.
 """
@@ -700,3 +700,25 @@ SELECT app_id, min(app_name) AS app_name, coalesce(sum(t), 0)::BIGINT AS tasks,
        coalesce(sum(fr), 0)::BIGINT AS failed_runs
 FROM u GROUP BY app_id
 """
+
+
+def stream_state_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stream batch: state held, its growth, and input lost to the
+    watermark, to find streams whose state never stops growing."""
+    return tm.state_growth(_t(spark, data_dir, "query_state"))
+
+
+# Reference SQL for the growth of streaming state.
+STREAM_STATE_GROWTH_SQL = """
+WITH b AS (SELECT DISTINCT ON (run_id, batch_id) * FROM query_state),
+s AS (
+  SELECT *, coalesce(list_sum([coalesce(o.num_rows_total, 0) FOR o IN state_operators]), 0)::BIGINT AS state_rows,
+         coalesce(list_sum([coalesce(o.memory_used_bytes, 0) FOR o IN state_operators]), 0)::BIGINT AS memory_bytes,
+         coalesce(list_sum([coalesce(o.num_rows_dropped_by_watermark, 0) FOR o IN state_operators]), 0)::BIGINT AS dropped_rows
+  FROM b)
+SELECT run_id, batch_id, query_id, app_name, stream_name, reported_at, num_input_rows AS input_rows,
+       state_rows, state_rows - lag(state_rows) OVER w AS state_rows_change,
+       memory_bytes, memory_bytes - lag(memory_bytes) OVER w AS memory_bytes_change,
+       dropped_rows, CASE WHEN num_input_rows <> 0 THEN 100.0::DOUBLE * dropped_rows / num_input_rows END AS loss_percentage
+FROM s WINDOW w AS (PARTITION BY run_id ORDER BY batch_id)
+"""

@@ -17,6 +17,7 @@ TABLES = [
     "sql_executions",
     "query_progress",
     "query_events",
+    "query_state",
     "event_log",
 ]
 

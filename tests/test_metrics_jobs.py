@@ -17,6 +17,7 @@ EXACT = [
     (M.metric_rollup_partitioned_write, M.METRIC_ROLLUP_PARTITIONED_WRITE_SQL),
     (M.value_percentiles_exact, M.VALUE_PERCENTILES_EXACT_SQL),
     (M.metric_table_profile, M.METRIC_TABLE_PROFILE_SQL),
+    (M.call_records, M.CALL_RECORDS_SQL),
     (M.metric_late_rows, M.METRIC_LATE_ROWS_SQL),
     (M.metric_input_checks, M.METRIC_INPUT_CHECKS_SQL),
     (M.metric_window_health, M.METRIC_WINDOW_HEALTH_SQL),

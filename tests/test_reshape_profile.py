@@ -167,19 +167,33 @@ def test_percentile_edges(spark):
     assert [r["value"] for r in quantiles.percentiles(mixed, "v", [0.5]).collect()] == [1.0]
 
 
-def test_exact_percentiles_against_sorting(spark):
+@pytest.mark.parametrize("bracket", [0.2, 0.01, 1e-4])
+def test_exact_percentiles_against_sorting(spark, bracket):
     import random
 
     rng = random.Random(7)
     vals = [rng.choice([rng.random(), 5.0, -1.0]) for _ in range(3000)]
     df = spark.createDataFrame([(v,) for v in vals], "v double")
     probs = [0.0, 0.01, 0.33, 0.5, 0.9, 1.0]
-    got = {r["percentile"]: r["value"] for r in quantiles.exact_percentiles(df, "v", probs, buckets=8, max_rank_rows=50).collect()}
+    got = {r["percentile"]: r["value"] for r in quantiles.exact_percentiles(df, "v", probs, bracket=bracket).collect()}
     s = sorted(vals)
     for p in probs:
         assert got[percentile_label(p)] == s[max(1, math.ceil(p * len(s))) - 1]
 
 
+def test_exact_percentiles_scan_three_times(spark):
+    df = spark.range(5000).select((F.col("id") % 1000).cast("double").alias("v"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # one job per scan
+    spark.sparkContext.setJobGroup("exact", "exact percentiles")
+    try:
+        quantiles.exact_percentiles(df, "v", [0.25, 0.5, 0.75])
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("exact")) == 3
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_labels():
     assert [percentile_label(p) for p in (0.25, 0.29, 0.57, 0.999, 0.5, 1.0)] == [
         "p25", "p29", "p57", "p99.9", "p50", "p100",
