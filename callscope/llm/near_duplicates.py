@@ -9,11 +9,11 @@ their full sets of word shingles.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callscope.llm.batches import binary_rows, matrix, mix64, slices, utf8
@@ -26,10 +26,14 @@ COMPONENTS = 8 * TREES
 #: Candidates agree on this share of their signatures.  At a similarity of 0.75
 #: a pair falls short of it once in some hundred thousand cases.
 LIKELY = 0.56
-#: A region with more documents than this is split by a longer prefix.
+#: A region with more documents than this is split by longer prefixes, of which
+#: every document has some.
 REGION = 20_000
+LONGER = 4
 #: Documents of a candidate cluster whose full sets meet in one task.
 BLOCK = 4_000
+#: About as many rows of a large group are in all of its blocks.
+SHARED = 32
 
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, 256 + COMPONENTS + 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER = np.arange(256, dtype=np.uint8) + np.uint8(32) * ((np.arange(256) >= 65) & (np.arange(256) <= 90)).astype(np.uint8)
@@ -182,26 +186,25 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     # Texts with one set of shingles are one document from here on.
     filled = sketches.where((F.col("n_shingles") > 0) & F.col("id").isNotNull())
     alike = stored(filled.groupBy(*same_set).agg(F.min("id").alias("first")), "sets")
-    distinct = filled.join(alike.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-
-    in_trees = distinct.select("id", "sig", F.posexplode("keys").alias("tree", "key"))
-    crowded = in_trees.groupBy("key").count().where(F.col("count") > REGION).select("key", F.lit(True).alias("crowded"))
-    further = F.substring("sig", F.col("tree") * 8 + 3, F.lit(4))
-    placed = in_trees.join(crowded, "key", "left").withColumn("key", F.when(F.col("crowded"), F.xxhash64("key", further)).otherwise(F.col("key"))).drop("tree")
-    regions = max(1, distinct.count() * TREES // (2 * REGION))
-
-    def candidates(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("key", "ascending"), ("id", "ascending")])
-        ids, keys = table["id"].to_numpy(), table["key"].to_numpy()
-        sigs = matrix(table["sig"], COMPONENTS)
-        found = [(ids[:0], ids[:0])]
-        for a, b in _groups(keys):
-            found.append(_star(ids[a:b], likely_groups(sigs[a:b])))
-        return pa.table({"a": np.concatenate([f[0] for f in found]), "b": np.concatenate([f[1] for f in found])})
-
-    grouped = placed.groupBy(F.pmod("key", F.lit(regions)).alias("region"))
-    likely = connected_components(grouped.applyInArrow(candidates, "a long, b long"))
-    links = _confirmed(texts, stored(likely, "candidates"), percent)
+    one_each = filled.join(alike.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
+    distinct = stored(one_each.select("id", "sig", "keys"), "distinct")
+
+    in_trees = distinct.select("id", F.col("sig").alias("data"), F.posexplode("keys").alias("tree", "group"))
+    crowded = stored(in_trees.groupBy("group").count().where(F.col("count") > REGION).select("group", F.lit(True).alias("crowded")), "crowded")
+    # Several longer prefixes, so that similar documents still share one.
+    starts = [F.pmod(F.col("tree") * 8 + 4 + 4 * i, F.lit(COMPONENTS)) + 1 for i in range(LONGER)]
+    longer = F.array(*[F.xxhash64("group", F.lit(i), F.substring("data", start, F.lit(3))) for i, start in enumerate(starts)])
+    placed = in_trees.join(crowded, "group", "left").select("id", "data", F.explode(F.when(F.col("crowded"), longer).otherwise(F.array("group"))).alias("group"))
+
+    def likely(rows: pa.Array) -> np.ndarray:
+        return likely_groups(matrix(rows, COMPONENTS))
+
+    def similar(rows: pa.Array) -> np.ndarray:
+        return similar_groups([np.frombuffer(s, dtype=np.uint64) for s in rows.to_pylist()], percent)
+
+    clusters = stored(connected_components(linked_within(placed, likely, REGION)), "candidates")
+    members = clusters.select("id", F.col("component").alias("group"))
+    links = linked_within(members.dropDuplicates(["id"]), similar, BLOCK, lambda rows: _with_sets(texts, rows))
 
     component = connected_components(links).select(F.col("id").alias("first"), "component")
     by_set = alike.join(component, "first", "left").select(*same_set, F.coalesce("component", "first").alias("component_id"))
@@ -210,41 +213,85 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     return result.select(F.col("id").alias(id_col), "n_shingles", own.alias("component_id"), F.coalesce(F.col("id") == own, F.lit(True)).alias("kept"))
 
 
-def _confirmed(texts: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect what is similar within each cluster.
+def _with_sets(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with the shingles of their texts as ``data``."""
 
-    All sets of a cluster meet, in blocks when it is large, but each task
-    returns only as many links as connect its documents.
-    """
+    columns = rows.columns
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(pa.compute.fill_null(pa.compute.binary_length(batch["text"]), 0).to_pylist()):
-                found = shingle_sets(batch["text"].slice(a, b - a))
                 part = batch.slice(a, b - a)
-                held = pa.array([s.tobytes() for s in found], pa.binary())
-                yield pa.RecordBatch.from_arrays([part["id"], part["component"], part["blocks"], held], ["id", "component", "blocks", "shingles"])
+                held = pa.array([s.tobytes() for s in shingle_sets(part["text"])], pa.binary())
+                yield part.select(columns).append_column("data", held)
 
-    size = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    members = clusters.join(size, "component").dropDuplicates(["id"])
     # The candidates grow with the corpus, so they are never broadcast.
-    full = texts.hint("merge").join(members, "id").mapInArrow(sets, "id long, component long, blocks int, shingles binary")
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    pairs = full.withColumn("one", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    task = F.xxhash64("component", F.least("one", "other"), F.greatest("one", "other"))
-    buckets = max(1, clusters.count() // BLOCK)
-
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("task", "ascending"), ("id", "ascending")])
-        ids, tasks = table["id"].to_numpy(), table["task"].to_numpy()
-        found = [(ids[:0], ids[:0])]
-        for a, b in _groups(tasks):
-            held = [np.frombuffer(s, dtype=np.uint64) for s in table["shingles"].slice(a, b - a).to_pylist()]
-            found.append(_star(ids[a:b], similar_groups(held, percent)))
-        return pa.table({"a": np.concatenate([f[0] for f in found]), "b": np.concatenate([f[1] for f in found])})
-
-    tasks = pairs.select("id", "shingles", task.alias("task"))
-    return tasks.groupBy(F.pmod("task", F.lit(buckets)).alias("bucket")).applyInArrow(compare, "a long, b long")
+    return texts.hint("merge").join(rows, "id").mapInArrow(sets, rows.withColumn("data", F.lit(b"")).schema)
+
+
+def linked_within(
+    members: DataFrame,
+    labels_of: Callable[[pa.Array], np.ndarray],
+    block: int,
+    with_data: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Links ``a``, ``b`` that connect what is similar within each ``group`` of
+    the rows ``id``, which ``with_data`` gives the column ``data``.
+
+    ``labels_of`` gives similar rows, and those that they connect, one label.
+    A group of more than ``block`` rows is cut into blocks, with some of its
+    rows in all of them.  That connects a crowd of copies, whatever its size.
+    Only the rows outside the largest connected part then meet all others.
+    """
+    buckets = max(1, members.count() // block)
+
+    def links(rows: DataFrame, *task: str) -> DataFrame:
+        """Each task returns only as many links as connect its rows."""
+
+        def connect(table: pa.Table) -> pa.Table:
+            table = table.sort_by([("task", "ascending"), ("id", "ascending")])
+            ids, tasks = table["id"].to_numpy(), table["task"].to_numpy()
+            data = table["data"].combine_chunks()
+            found = [(ids[:0], ids[:0])]
+            for a, b in _groups(tasks):
+                found.append(_star(ids[a:b], labels_of(data.slice(a, b - a))))
+            return pa.table({"a": np.concatenate([f[0] for f in found]), "b": np.concatenate([f[1] for f in found])})
+
+        tasks = rows.select("id", "data", F.xxhash64(*task).alias("task"))
+        return tasks.groupBy(F.pmod("task", F.lit(buckets)).alias("bucket")).applyInArrow(connect, "a long, b long")
+
+    def parts(rows) -> Column:
+        return F.ceil(rows / F.lit(block)).cast("int")
+
+    def part(of: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(of)).cast("int")
+
+    def every(of: str) -> Column:
+        return F.sequence(F.lit(0), F.col(of) - 1)
+
+    large = stored(members.groupBy("group").count().where(F.col("count") > block).select("group", parts(F.col("count")).alias("blocks")), "large")
+    if large.isEmpty():
+        return links(with_data(members), "group")
+
+    placed = members.join(large, "group", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    everywhere = F.pmod(F.xxhash64(F.lit("everywhere"), "id"), F.col("blocks") * max(1, block // SHARED)) == 0
+    blocks = F.when(everywhere, every("blocks")).otherwise(F.array(part("blocks")))
+    first = stored(links(with_data(placed).withColumn("block", F.explode(blocks)), "group", "block"), "links")
+
+    crowd = members.join(large, "group").join(connected_components(first), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    sizes = stored(crowd.groupBy("group", "component").count(), "parts")
+    core = sizes.groupBy("group").agg(F.max(F.struct("count", "component")).alias("core"), F.sum("count").alias("n"))
+    outside = core.where(F.col("n") > F.col("core.count")).select("group", F.col("core.component").alias("core"), parts(F.col("n") - F.col("core.count")).alias("others"))
+    rest = crowd.join(stored(outside, "outside"), "group")
+
+    def meeting(block: Column, other: Column) -> Column:
+        return F.struct(block.alias("block"), other.alias("other"))
+
+    met = F.transform(every("others"), lambda other: meeting(part("blocks"), other))
+    meets = F.transform(every("blocks"), lambda block: meeting(block, part("others")))
+    tasks = F.when(F.col("component") == F.col("core"), met).otherwise(F.array_union(met, meets))
+    second = with_data(rest).withColumn("at", F.explode(tasks))
+    return first.union(links(second, "group", "at.block", "at.other"))
 
 
 def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:

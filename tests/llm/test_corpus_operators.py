@@ -14,6 +14,7 @@ sys.path.insert(0, os.path.dirname(__file__))
 import brute_force
 
 from callscope.llm import decontaminate, language, main_text, mixing, near_duplicates, neighbours, personal_data, repeated_lines, repeated_text, shards
+from callscope.llm.tables import connected_components
 
 DRAW = random.Random(5)
 VOCABULARY = ["".join(DRAW.choices("abcdefgh", k=DRAW.randint(2, 7))) for _ in range(300)]
@@ -55,6 +56,43 @@ def test_near_duplicates(spark, texts):
     assert all(r["n_shingles"] == len(brute_force.shingles(texts[r["doc_id"]])) for r in got)
 
 
+def test_near_duplicates_in_crowded_regions(spark, monkeypatch):
+    """Groups larger than a task lose no link, whatever lies outside their core."""
+    monkeypatch.setattr(near_duplicates, "REGION", 12)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 5)
+    base, texts = words(100), {}
+    for i in range(40):  # a crowd of near copies, and a chain that leads away from it
+        texts[i] = " ".join([*base[:99], f"end{i}"])
+    for i in range(40, 60):
+        base = [*base[5:], *words(5)]
+        texts[i] = " ".join(base)
+    texts |= {i: " ".join(words(40)) for i in range(60, 70)}
+    got = near_duplicates.near_duplicates(frame(spark, texts)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == brute_force.near_duplicate_groups(texts)
+
+
+def test_blocks_connect_what_one_task_would(spark):
+    """Rows are linked when their numbers differ by one at most."""
+    draw = random.Random(8)
+    numbers = [*[50] * 60, *range(10, 30), 51, 52, 53, 90, 92]
+    draw.shuffle(numbers)
+    rows = spark.createDataFrame([(1, i, bytes([n])) for i, n in enumerate(numbers)] + [(2, 500, b"a"), (2, 501, b"a"), (3, 502, b"a")], "group long, id long, data binary")
+
+    def labels(data):
+        values = np.array([v[0] for v in data.to_pylist()])
+        order = np.argsort(values, kind="stable")
+        found = np.empty(len(values), dtype=int)
+        found[order] = np.cumsum(np.diff(values[order], prepend=values[order][0]) > 1)
+        return found
+
+    for block in (7, 1000):
+        found = connected_components(near_duplicates.linked_within(rows, labels, block)).distinct().collect()
+        groups = {}
+        for r in found:
+            groups.setdefault(r["component"], set()).add(numbers[r["id"]] if r["id"] < 500 else r["id"])
+        assert sorted(map(sorted, groups.values())) == [list(range(10, 30)), [50, 51, 52, 53], [500, 501]]
+
+
 def test_likely_groups_follow_chains_and_crowds():
     draw = np.random.default_rng(4)
     chain, crowd = [draw.integers(0, 256, 96, dtype=np.uint8)], draw.integers(0, 256, 96, dtype=np.uint8)
