@@ -1,85 +1,67 @@
 """Removing runs of lines that documents repeat.
 
-A hash over the hashes of neighbouring lines decides where a run of lines ends.
-The same lines are therefore cut the same way wherever they stand, whatever was
-inserted above them.  Runs that occur again anywhere are compared byte by byte
-with their first occurrence and removed.
+Every two neighbouring lines are hashed together.  A pair that an earlier place
+has is removed, so runs of any length go whole, wherever they begin and whatever
+stands around them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callscope.llm.batches import slices
 from callscope.llm.tables import stored
 
-#: One line in this many ends a run.
-MEAN_LINES = 4
 
+def line_pairs(lines: list[str]) -> Iterator[tuple[int, int]]:
+    """Ranges ``[start, stop)`` of lines that hold two lines with text.
 
-def line_chunks(lines: list[str]) -> Iterator[tuple[int, int]]:
-    """Ranges ``[start, stop)`` of lines, cut by content."""
-    start, before = 0, 0
-    for i, line in enumerate(lines):
-        own = xxhash.xxh3_64_intdigest(line)
-        if i + 1 == len(lines) or (before * 31 + own * 0x9E3779B97F4A7C15 >> 32) % MEAN_LINES == 0:
-            yield start, i + 1
-            start = i + 1
-        before = own
+    Empty lines between the two belong to the pair.  Those after it, and those
+    that begin the text, make a second, longer range, as a copy may lack them.
+    """
+    filled = [i for i, line in enumerate(lines) if line and not line.isspace()]
+    for a, b, after in zip(filled, filled[1:], [*filled[2:], len(lines)]):
+        yield a, b + 1
+        if after > b + 1:
+            yield a, after
+        if a == filled[0] > 0:
+            yield 0, b + 1
 
 
 def remove_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, ``n_lines``, ``n_removed`` (lines) and
     ``kept_text``.
 
-    A chunk of two or more lines that also occurs elsewhere stays only where it
-    occurs first, by id and then by place.  Lines end at a line feed.  A null
-    text has no lines and stays null; an empty one has one line.  Ids are
-    unique integers; a row with a null id is returned whole.
+    Two or more successive lines that also occur at an earlier place, by id and
+    then by line, are removed; a single repeated line stays, and so does every
+    line where it occurs first.  Pairs of lines count as equal by a
+    cryptographic digest of 128 bits.  Lines end at a line feed.  A null text
+    has no lines and stays null; an empty one has one line.  Ids are unique
+    integers; a row with a null id is returned whole.
     """
     every = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("body"))
     texts = every.where("id is not null")
 
-    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch["id"].to_pylist(), batch["body"].to_pylist()):
-                lines = (text or "").split("\n")
-                rows += [(doc, a, b, xxhash.xxh3_128_digest("\n".join(lines[a:b]))) for a, b in line_chunks(lines) if b - a > 1]
-            columns = zip(*rows) if rows else [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.binary()))], ["id", "start", "stop", "digest"])
-
-    found = stored(texts.mapInArrow(chunks, "id long, start int, stop int, digest binary"), "chunks")
-    repeated = found.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "start", "stop")).alias("first")).where("n > 1")
-    repeated = stored(repeated.select("digest", "first"), "repeated")
-
-    # All joins with the texts share one shuffle; no other side is bounded.
-    whole = texts.hint("merge")
-
-    def with_text(places: DataFrame) -> DataFrame:
-        """The places with the lines that stand there."""
-
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            ids, bodies = batch["id"].to_pylist(), batch["body"].to_pylist()
+            for first, last in slices([len(text or "") for text in bodies]):
                 rows = []
-                for doc, text, places in zip(batch["id"].to_pylist(), batch["body"].to_pylist(), batch["places"].to_pylist()):
-                    lines = text.split("\n")
-                    rows += [(doc, p["start"], p["stop"], p["digest"], "\n".join(lines[p["start"] : p["stop"]])) for p in places]
-                types = (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.string())
-                columns = zip(*rows) if rows else [[]] * 5
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["id", "start", "stop", "digest", "lines"])
-
-        by_doc = places.groupBy("id").agg(F.collect_list(F.struct("start", "stop", "digest")).alias("places"))
-        return whole.join(by_doc, "id").mapInArrow(read, "id long, start int, stop int, digest binary, lines string")
-
-    originals = with_text(repeated.select("first.*", "digest")).select("digest", F.col("lines").alias("original"))
+                for doc, text in zip(ids[first:last], bodies[first:last]):
+                    lines = (text or "").split("\n")
+                    rows += [(doc, a, b, blake2b("\n".join(lines[a:b]).encode(), digest_size=16).digest()) for a, b in line_pairs(lines)]
+                columns = zip(*rows) if rows else [[]] * 4
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.binary()))], ["id", "start", "stop", "digest"])
+
+    found = stored(texts.mapInArrow(pairs, "id long, start int, stop int, digest binary"), "pairs")
+    repeated = found.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "start")).alias("first")).where("n > 1")
     again = found.join(repeated, "digest").where((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
-    copies = with_text(again.select("id", "start", "stop", "digest")).join(originals, "digest").where(F.col("lines") == F.col("original"))
-    removed = copies.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("removed"))
+    removed = again.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("removed"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,4 +75,4 @@ def remove_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col:
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sizes, pa.int64()), pa.array(gone, pa.int64()), pa.array(kept, pa.string())], ["id", "n_lines", "n_removed", "kept_text"])
 
     unnamed = every.where("id is null").withColumn("removed", F.lit(None).cast("array<struct<start:int,stop:int>>"))
-    return whole.join(removed, "id", "left").unionByName(unnamed).mapInArrow(cut, "id long, n_lines long, n_removed long, kept_text string").withColumnRenamed("id", id_col)
+    return texts.hint("merge").join(removed, "id", "left").unionByName(unnamed).mapInArrow(cut, "id long, n_lines long, n_removed long, kept_text string").withColumnRenamed("id", id_col)

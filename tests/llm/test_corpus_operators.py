@@ -165,6 +165,18 @@ def test_repeated_lines_stay_where_they_are_first(spark):
     assert got[2]["n_removed"] >= 15 and got[3]["kept_text"] is None and got[4]["kept_text"] == ""
 
 
+def test_short_runs_of_lines_go_whole(spark):
+    line = lambda: " ".join(words(8))
+    runs = [[line() for _ in range(n)] for n in (2, 3, 4, 6, 20) for _ in range(6)]
+    docs = {0: "\n".join(x for run in runs for x in [line(), *run]), 1: f"{line()}\n\nOnce\n\n{line()}", 2: f"{line()}\n\nOnce\n\n{line()}"}
+    around = {n: (line(), line()) for n in range(3, 3 + len(runs))}
+    docs |= {n: "\n".join([around[n][0], *run, around[n][1]]) for n, run in enumerate(runs, 3)}
+    docs |= {98: f"\n{line()}\n\n{line()}\n"}
+    docs |= {99: docs[98]}
+    got = {r["doc_id"]: r["kept_text"] for r in repeated_lines.remove_repeated_lines(frame(spark, docs)).collect()}
+    assert got == docs | {n: "\n".join(ends) for n, ends in around.items()} | {99: ""}
+
+
 def test_languages_of_held_out_texts(spark):
     alphabets = {"aa": "abcde", "bb": "vwxyz"}
     text = lambda letters: " ".join("".join(DRAW.choices(letters, k=5)) for _ in range(20))
