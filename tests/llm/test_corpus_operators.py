@@ -127,6 +127,15 @@ def test_leaks_survive_a_changed_word(spark):
     assert [(r["doc_id"], r["item_id"], r["start"], r["n_equal"]) for r in got] == [(1, 7, 30, 23)]
 
 
+def test_leaks_in_parts_and_with_words_added(spark):
+    item = words(40)
+    docs = {1: words(9) + item[:20] + words(30), 2: words(9) + item[:19] + ["added"] + item[19:], 3: item[:20] + item[21:], 4: words(9) + item[:8] + words(30)}
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    got = decontaminate.find_leaks(frame(spark, {i: " ".join(text) for i, text in docs.items()}), benchmark).collect()
+    found = {r["doc_id"]: (r["start"], r["n_equal"]) for r in got}
+    assert found.keys() == {1, 2, 3} and found[1][0] == 9 and found[1][1] >= 20 and found[2] == (10, 40) and found[3] == (0, 39)
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     vectors = np.random.default_rng(3).normal(size=(600, 16))
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(1000, None), (1020, [0.0] * 16), (1040, [float("nan")] * 16)]
