@@ -11,11 +11,23 @@ Everything here is DataFrame functions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Windows of ten words each; a hash takes the words at the ones.
-MASKS = ("1101100101", "1110010011", "1011001110")
+#: Masks for passages of so many words or more; a hash takes the words at the
+#: ones.  From four words on, a quarter of the words of a passage can be changed,
+#: wherever they stand, and a seed is left: always up to 27 words, and in all of
+#: 3,000 random cases for each of several lengths beyond.
+MASKS = {
+    1: ("1",),
+    2: ("11",),
+    3: ("111",),
+    4: ("111", "1011", "1101"),
+    8: ("11101", "100111", "1101001"),
+    28: ("1101100101", "1110010011", "1011001110"),
+}
 #: Benchmark seeds up to this number are broadcast (some 60 MB); beyond it the
 #: join shuffles.
 BROADCAST_SEEDS = 1_000_000
@@ -24,12 +36,18 @@ PIECE = 3
 
 
 NO_WORD = r"[^\p{L}\p{N}]+"
+#: Letters of scripts without spaces between words: Thai, Lao, Tibetan, Burmese,
+#: Khmer, Japanese and Chinese.  Each is a word of its own.
+UNSPACED = r"[\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
+BETWEEN = rf"{NO_WORD}|(?={UNSPACED})(?<=[\p{{L}}\p{{N}}])|(?<={UNSPACED})(?=[\p{{L}}\p{{N}}])"
 
 
 def _words(text: Column) -> Column:
-    """Hashes of a text's runs of letters and digits, in lower case; null for a
-    null text.  A text that begins or ends otherwise has an empty word there."""
-    return F.transform(F.split(F.lower(text), NO_WORD), lambda w: F.xxhash64(w))
+    """Hashes of a text's runs of letters and digits, in lower case, and of each
+    letter of scripts without spaces; null for a null text.  A text that begins
+    or ends otherwise has an empty word there."""
+    parts = F.when(text.rlike(UNSPACED), F.split(F.lower(text), BETWEEN)).otherwise(F.split(F.lower(text), NO_WORD))
+    return F.transform(parts, lambda w: F.xxhash64(w))
 
 
 def _seeds(texts: DataFrame, masks: tuple[str, ...]) -> DataFrame:
@@ -38,8 +56,8 @@ def _seeds(texts: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     starts = texts.where(last >= 0).select("id", "words", F.explode(F.sequence(F.lit(0), last)).alias("at"))
     # a window that reaches over the end has no seed
     hashes = [
-        F.when(F.col("at") + len(mask) <= F.size("words"), F.xxhash64(F.lit(n), *[F.get("words", F.col("at") + i) for i, c in enumerate(mask) if c == "1"]))
-        for n, mask in enumerate(masks)
+        F.when(F.col("at") + len(mask) <= F.size("words"), F.xxhash64(F.lit(mask), *[F.get("words", F.col("at") + i) for i, c in enumerate(mask) if c == "1"]))
+        for mask in masks
     ]
     return starts.select("id", F.size("words").alias("n_words"), "at", F.explode(F.array(*hashes)).alias("seed"))
 
@@ -62,7 +80,6 @@ def find_leaks(
     item_text_col: str = "text",
     min_share: float = 0.75,
     min_run: int = 13,
-    masks: tuple[str, ...] = MASKS,
 ) -> DataFrame:
     """Documents that hold a benchmark passage: ``doc_id``, ``item_id``,
     ``start`` (the first word's place in the document, from 0), ``n_words``
@@ -72,12 +89,17 @@ def find_leaks(
     in the document, at the same distances or in pieces moved by up to a quarter
     of its length.  So does a part of it: ``min_run`` equal words that are at
     least ``min_share`` of the words between the first and the last.  One row
-    per pair, with its best place.  Texts that are null or shorter than a mask
-    have no seeds and match nothing.  Repeated rows change nothing.
+    per pair, with its best place.  A passage of a word or two counts wherever
+    these stand.  Texts that are null or without words match nothing.  Repeated
+    rows change nothing.
     """
     passage = F.regexp_replace(F.col(item_text_col), f"^{NO_WORD}|{NO_WORD}$", "")
-    items = benchmark.select(F.col(item_col).alias("item_id"), _words(passage).alias("item_words")).distinct().withColumn("n_words", F.size("item_words"))
-    seeds = _seeds(items.select(F.col("item_id").alias("id"), F.col("item_words").alias("words")), masks).toDF("item_id", "n_words", "item_at", "seed")
+    items = benchmark.where(passage != "").select(F.col(item_col).alias("item_id"), _words(passage).alias("item_words")).distinct().withColumn("n_words", F.size("item_words"))
+    level = F.array_max(F.filter(F.array(*map(F.lit, MASKS)), lambda least: least <= F.col("n_words")))
+    levels = sorted(row[0] for row in items.select(level).distinct().collect()) or [max(MASKS)]
+    chosen = [_seeds(items.where(level == least).select(F.col("item_id").alias("id"), F.col("item_words").alias("words")), MASKS[least]) for least in levels]
+    seeds = reduce(DataFrame.unionByName, chosen).toDF("item_id", "n_words", "item_at", "seed")
+    masks = tuple(dict.fromkeys(mask for least in levels for mask in MASKS[least]))
     small = seeds.count() <= BROADCAST_SEEDS
     held = F.broadcast if small else (lambda side: side)
 

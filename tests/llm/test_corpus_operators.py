@@ -136,6 +136,16 @@ def test_leaks_in_parts_and_with_words_added(spark):
     assert found.keys() == {1, 2, 3} and found[1][0] == 9 and found[1][1] >= 20 and found[2] == (10, 40) and found[3] == (0, 39)
 
 
+def test_leaks_of_short_passages_and_scripts_without_spaces(spark):
+    short, changed, chinese = words(6), words(16), "水是由哪两种元素组成的"
+    edited = [w if i % 4 < 3 else "changed" for i, w in enumerate(changed)]
+    passages = {1: " ".join(short), 2: " ".join(changed), 3: f"{chinese}？", 4: "Who, then?", 5: "?!"}
+    docs = {1: words(9) + short + words(9), 2: words(9) + edited + words(9), 3: [f"请问{chinese}呢"], 4: ["so", "who", "then", "came"], 5: ["zz"] * 30, 6: words(9) + short[:3] + ["added"] + short[3:]}
+    benchmark = spark.createDataFrame(list(passages.items()), "item_id long, text string")
+    got = decontaminate.find_leaks(frame(spark, {i: " ".join(text) for i, text in docs.items()}), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"], r["start"], r["n_equal"]) for r in got} == {(1, 1, 9, 6), (2, 2, 9, 12), (3, 3, 2, 11), (4, 4, 1, 2), (6, 1, 9, 6)}
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     vectors = np.random.default_rng(3).normal(size=(600, 16))
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(1000, None), (1020, [0.0] * 16), (1040, [float("nan")] * 16)]
