@@ -140,4 +140,4 @@ def extract_main_text(pages: DataFrame, model: tuple[Tree, ...], *, html_col: st
     return rows.mapInArrow(extract, schema).toDF(*keep, "text")
 
 
-assert len(FEATURES) == 20
+assert len(FEATURES) == 21

@@ -9,6 +9,7 @@ text is main text; elements without it are labelled like their parent.
 from __future__ import annotations
 
 import random
+import re
 
 WRAPPERS = (
     "<article {m}>", "<main {m}>", '<div class="content" {m}>', '<div class="post-body" {m}>', '<div id="story" {m}>', "<div {m}>", "<section {m}>",
@@ -17,6 +18,7 @@ WRAPPERS = (
 CLUTTER = (
     '<div class="ad">{s}</div>', '<div class="advertisement"><p>{s}</p></div>', "<aside><h3>{t}</h3><p>{s}</p>{l}</aside>", '<div class="sidebar"><h4>{t}</h4>{l}</div>',
     '<div id="cookie-notice"><p>{s} {s}</p><a href="#">{t}</a></div>', '<div class="newsletter"><p>{s}</p><form><input name="q">{t}</form></div>',
+    '<form action="/search"><label>{t}</label><input name="q"><button>{t}</button></form>', '<form method="post"><p>{s}</p><label>{t}</label><input name="email"></form>',
     '<div class="share">{l}</div>', '<div class="related"><h3>{t}</h3>{l}</div>', '<ul class="breadcrumbs"><li><a href="/">{t}</a></li></ul>',
     '<div class="promo"><p>{s}</p></div>', '<div class="gdpr consent">{s} {s}</div>', "<div>{l}</div>", '<div class="sponsored"><p>{s}</p><p>{s}</p></div>',
 )
@@ -53,4 +55,8 @@ def labelled_page(number: int) -> str:
     outer = draw.choice(("{}", "<div>{}</div>", '<div id="page"><div class="wrapper">{}</div></div>'))
     heads = [_filled(draw, h) for h in draw.sample(HEADERS, draw.randint(0, 3))]
     parts = [*heads, *clutter(2), *main, *remarks[inside:], *clutter(2), *[_filled(draw, f) for f in draw.sample(FOOTERS, draw.randint(0, 1))]]
-    return f"<html><head><title>{_words(draw, 2, 6)}</title></head><body>{outer.format(''.join(parts))}</body></html>"
+    body = outer.format("".join(parts))
+    if draw.random() < 0.2:  # some servers put the whole page into one form
+        inner = re.sub(r"<(/?)form\b", r"<\1div", body)  # forms do not nest
+        body = f'<form method="post" action="/page" id="{draw.choice(("form1", "aspnetForm", "main"))}"><input type="hidden" name="state">{inner}</form>'
+    return f"<html><head><title>{_words(draw, 2, 6)}</title></head><body>{body}</body></html>"

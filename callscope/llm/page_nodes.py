@@ -12,7 +12,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements whose text stays in the line of what stands around them.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup td th time tt u var wbr".split())
 #: Elements that hold no prose.
-HIDDEN = frozenset("button canvas form head iframe math noscript object option script select style svg template textarea title".split())
+HIDDEN = frozenset("button canvas head iframe math noscript object option script select style svg template textarea title".split())
 #: Elements that end an open one of the same set.
 SIBLINGS = [{"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"}]
 CONTAINERS = frozenset("ul ol dl table tbody thead tfoot select".split())
@@ -31,7 +31,7 @@ HEADINGS = frozenset(f"h{i}" for i in range(1, 7))
 
 FEATURES = (
     "text", "link_share", "sentence_density", "subtree_density", "own_share", "parent_share", "page_share", "depth", "place", "siblings",
-    "same_tag_siblings", "heading", "paragraph", "list", "main_tag", "clutter_tag", "main_hint", "clutter_hint", "above_main", "above_clutter",
+    "same_tag_siblings", "heading", "paragraph", "list", "main_tag", "clutter_tag", "main_hint", "clutter_hint", "above_main", "above_clutter", "form",
 )
 
 
@@ -143,6 +143,6 @@ def node_features(page: PageNodes) -> np.ndarray:
             text[node] / max(1.0, text[up] if node else length), text[node] / max(1.0, text[0]), depth[node],
             (node - around[0]) / max(1, around[-1] - around[0]), len(around), alike[up][tag] if node else 1,
             tag in HEADINGS, tag == "p", tag in ("ul", "ol", "li"), tag in MAIN_TAGS, tag in CLUTTER_TAGS, main, clutter,
-            above[14] or above[16] or above[18], above[15] or above[17] or above[19],
+            above[14] or above[16] or above[18], above[15] or above[17] or above[19], tag == "form",
         )
     return rows

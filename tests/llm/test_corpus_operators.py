@@ -205,6 +205,17 @@ def test_languages_of_held_out_texts(spark):
     assert found[:4] == ["aa", "bb", "und", "und"] and accepted.tolist() == [True, True, False, False, False]
 
 
+def test_main_text_within_a_form_around_the_page(spark):
+    model = main_text.train_node_model(spark)
+    story = [" ".join(words(40)) + ", " + " ".join(words(20)) + "." for _ in range(4)]
+    article = f"<div class='content'>{''.join(f'<p>{p}</p>' for p in story)}</div>"
+    search = "<form action='/find'><label>Find pages</label><input name='q'><button>Go</button></form>"
+    menu = "<div class='menu'><ul><li><a href='/'>Home</a></li><li><a href='/a'>About</a></li></ul></div>"
+    pages = [(1, "u", f"<body><form method='post' id='form1'><input type='hidden'>{menu}{article}</form></body>"), (2, "u", f"<body>{menu}{search}{article}</body>")]
+    got = main_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string"), model).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {1: "\n\n".join(story), 2: "\n\n".join(story)}
+
+
 def test_main_text_of_unseen_layouts(spark):
     model = main_text.train_node_model(spark)
     rows, labels = main_text.labelled_nodes(range(10_000, 10_100))
