@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from callscope.llm import decontaminate, language, main_text, mixing, near_duplicates, neighbours, personal_data, repeated_lines, repeated_text, shards
+from callscope.llm import decontaminate, language, main_text, mixing, near_duplicates, neighbours, personal_data, repeated_lines, repeated_text, shards, url_filters
 from callscope.sources.tables import read_table
 from callscope.workspace import run_dir
 
 #: Kinds of personal data that every caller counts on, in their order.
 BASE_KINDS = ("email", "ip", "card", "phone")
+#: Which pages may be used: host, path and verdict of each rule.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
 def held_out(id_col: str = "doc_id"):
@@ -106,3 +108,21 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     found = main_text.extract_main_text(read_table(spark, data_dir, "pages"), main_text.train_node_model(spark))
     return found.select("page_id", "url", "text", F.char_length(F.col("text").cast(StringType())).cast("long").alias("n_chars"))
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule and the verdict for the url of every page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    urls = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return url_filters.judge_urls(urls, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+# Reference SQL for the verdicts: every rule is tried on every url.
+JUDGED_URLS_SQL = r"""
+WITH rules(host, path, verdict) AS (VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')),
+split AS (SELECT page_id, lower(coalesce(regexp_extract(url, '^.*?://([^/?#]*)([^?#]*)', 1), '')) AS host,
+    coalesce(regexp_extract(url, '^.*?://([^/?#]*)([^?#]*)', 2), '') AS path FROM pages),
+best AS (SELECT page_id, max_by(r.host || r.path, length(r.host || r.path)) AS rule, max_by(r.verdict, length(r.host || r.path)) AS verdict
+    FROM split s JOIN rules r ON (s.host = r.host OR ends_with(s.host, '.' || r.host)) AND starts_with(s.path, r.path) GROUP BY page_id)
+SELECT s.page_id, s.host, s.path, b.rule, coalesce(b.verdict, 'allow') AS verdict FROM split s LEFT JOIN best b ON b.page_id = s.page_id
+"""
