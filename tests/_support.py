@@ -19,6 +19,7 @@ TABLES = [
     "query_events",
     "query_state",
     "event_log",
+    "pages",
 ]
 
 
