@@ -76,3 +76,23 @@ def base_spans(text: str | None) -> list[tuple[str, int, int]]:
             }[kind]:
                 found.append((kind, m.start(), m.end()))
     return sorted(found, key=lambda s: (s[1], list(BASE_PATTERNS).index(s[0])))
+
+
+def without_repeated_lines(texts: dict[int, str | None]) -> dict[int, str | None]:
+    """What is left when all runs with two filled lines that an earlier place has
+    are removed; runs of every length are compared."""
+    seen, out = set(), {}
+    for i in sorted(texts):
+        lines = (texts[i] or "").split("\n")
+        filled = [n for n, line in enumerate(lines) if line.strip()]
+        gone = set()
+        for x, a in enumerate(filled):
+            here = set()
+            for y in range(x + 1, len(filled)):
+                after = filled[y + 1] if y + 1 < len(filled) else len(lines)
+                here |= {(start, stop) for start in ({a, 0} if not x else {a}) for stop in (filled[y] + 1, after)}
+            runs = {"\n".join(lines[start:stop]): range(start, stop) for start, stop in here}
+            gone |= {n for run, places in runs.items() if run in seen for n in places}
+            seen |= set(runs)
+        out[i] = None if texts[i] is None else "\n".join(line for n, line in enumerate(lines) if n not in gone)
+    return out
