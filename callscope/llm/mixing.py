@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callscope.llm.tables import stored
+from callscope.llm.tables import stored, unused
 
 #: Documents among which the last words of a quota are sought.
 LAST_GROUP = 64
@@ -126,16 +126,18 @@ def mix_sources(
     that ``weigh`` gives it, up to ``most`` times its own size.  Whole documents
     are taken, so a source misses its quota by less than a small document.  One
     row per set of sources reaches Spark's driver, with counts of some hash
-    ranges; ids and seed decide the choice.  Empty texts get the copies of
-    their group but count for nothing; an empty table stays empty.
+    ranges; ids, texts and seed decide the choice.  Rows that agree in id and
+    text are taken together.  Empty texts get the copies of their group but count
+    for nothing; an empty table stays empty.
     """
-    columns = [c for c in docs.columns if c != "copies"]
+    columns = [c for c in docs.columns if c.lower() != "copies"]
+    group_col, draw_col, plan_col = (unused(docs, name) for name in ("group", "draw", "plan"))
     keyed = docs.select(
         *columns,
-        F.to_json(F.array_sort(F.array_distinct(sources))).alias("_group"),
-        (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit("mix"), F.col(id_col)), 11) / F.lit(float(2**53))).alias("_draw"),
+        F.to_json(F.array_sort(F.array_distinct(sources))).alias(group_col),
+        (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit("mix"), F.col(id_col), F.col(text_col)), 11) / F.lit(float(2**53))).alias(draw_col),
     )
-    sized = stored(keyed.select("_group", "_draw", word_count(F.col(text_col)).alias("words")).where("words > 0"), "sizes")
+    sized = stored(keyed.select(F.col(group_col).alias("_group"), F.col(draw_col).alias("_draw"), word_count(F.col(text_col)).alias("words")).where("words > 0"), "sizes")
     groups = {r[0]: (r[1], r[2]) for r in sized.groupBy("_group").agg(F.sum("words"), F.count(F.lit(1))).collect()}
 
     members = {g: json.loads(g) for g in groups}
@@ -143,7 +145,7 @@ def mix_sources(
     for group, (words, _) in groups.items():
         for source in members[group]:
             sizes[source] += words
-    seen = {s for r in keyed.select("_group").distinct().collect() for s in json.loads(r[0])}
+    seen = {s for r in keyed.select(group_col).distinct().collect() for s in json.loads(r[0])}
     sizes |= {s: 0 for s in seen - set(sizes)}
     targets = capped_targets(dict(sizes), weigh(list(sizes)), most)
     scale = sum(w for w, _ in groups.values()) / max(1, sum(sizes.values()))  # texts of several sources count once
@@ -182,12 +184,12 @@ def mix_sources(
     for g, (a, _, _) in spans.items():
         plan[g]["below"] = a
         plan[g]["also"] = fill(sorted(rest[g]), left[g])
-    rows = [(g, p["base"], p["below"], p["also"]) for g, p in plan.items()]
+    rows = [(g, (p["base"], p["below"], p["also"])) for g, p in plan.items()]
     # one row per set of sources
-    planned = spark.createDataFrame(rows, "_group string, _base int, _below double, _also array<double>")
-    more = (F.col("_draw") < F.col("_below")) | F.array_contains("_also", F.col("_draw"))
-    copies = F.coalesce(F.col("_base") + F.when(more, 1).otherwise(0), F.lit(0))
-    mixed = keyed.join(F.broadcast(planned), "_group", "left").select(*columns, F.least(copies, F.lit(most)).alias("copies"))
+    planned = spark.createDataFrame(rows, f"{group_col} string, {plan_col} struct<base:int,below:double,also:array<double>>")
+    held, draw = F.col(plan_col), F.col(draw_col)
+    copies = F.coalesce(held["base"] + F.when((draw < held["below"]) | F.array_contains(held["also"], draw), 1).otherwise(0), F.lit(0))
+    mixed = keyed.join(F.broadcast(planned), group_col, "left").select(*columns, F.least(copies, F.lit(most)).alias("copies"))
     return Mix(mixed, dict(sizes), targets)
 
 

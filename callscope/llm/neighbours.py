@@ -74,35 +74,34 @@ def nearest_neighbours(
     cut by hash, so equal vectors, however many, spread over all of them.
 
     Vectors that are null, all zero, or hold a null or non-finite component
-    take no part, nor do those of another length than the first pivot.  A
-    repeated id counts once.
+    take no part.  Others are compared with those of their own length.  A
+    repeated id counts once, and an empty table has no neighbours.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"), F.coalesce(is_query, F.lit(False)).alias("q"))
     usable = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
-    rows = rows.where(F.col("id").isNotNull() & F.col("v").isNotNull() & usable).dropDuplicates(["id"])
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(pivots).select("v").collect()
-    width = len(sample[0].v) if sample else 0
-    rows = rows.where(F.size("v") == width)
-    count, longest = rows.agg(F.count(F.lit(1)), F.max(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))).first()
-    blocks = max(1, -(-count // block_rows))
+    rows = rows.where(F.col("id").isNotNull() & F.col("v").isNotNull() & usable).dropDuplicates(["id"]).withColumn("width", F.size("v"))
+    drawn = Window.partitionBy("width").orderBy(F.xxhash64("id"), "id")
+    sample = rows.withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= pivots).orderBy("width", "place").select("width", "v").collect()
+    norm = F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)
+    lengths = {r[0]: (r[1], r[2]) for r in rows.groupBy("width").agg(F.count(F.lit(1)), F.max(norm)).collect()}
+    blocks = max(1, -(-sum(n for n, _ in lengths.values()) // block_rows))
     query_blocks = max(1, -(-blocks // 20))
-    pivot_rows = np.array([r.v for r in sample if len(r.v) == width]).reshape(-1, width)
 
     def lifted(v: np.ndarray) -> np.ndarray:
         """On one sphere, where the nearest have the largest inner products."""
-        rest = np.sqrt(np.maximum(0, (longest or 0) - (v * v).sum(axis=1, keepdims=True)))
+        rest = np.sqrt(np.maximum(0, lengths[v.shape[1]][1] - (v * v).sum(axis=1, keepdims=True)))
         return np.hstack([v, rest])
 
-    high = lifted(pivot_rows)
+    high = {width: lifted(np.array([r.v for r in sample if r.width == width])) for width in lengths}
 
     def search(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
         ids = table["id"].to_numpy()
-        values = table["v"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+        values = table["v"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
         asks = table["asks"].to_numpy(zero_copy_only=False)
         found: list[tuple] = []
         if not asks.all() and asks.any():
-            index = PermutationIndex(ids[~asks], lifted(values[~asks]), high, posted)
+            index = PermutationIndex(ids[~asks], lifted(values[~asks]), high[values.shape[1]], posted)
             query = np.hstack([values[asks], np.zeros((asks.sum(), 1))])
             for q, v, order in zip(ids[asks], query, index.order(query)):
                 best, score = index.search(q, v, order, k, share)
@@ -115,7 +114,7 @@ def nearest_neighbours(
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     held = rows.select("id", "v", F.lit(False).alias("asks"), side("vectors", blocks).alias("b"), every(query_blocks).alias("qb"))
     asking = rows.where("q").select("id", "v", F.lit(True).alias("asks"), every(blocks).alias("b"), side("queries", query_blocks).alias("qb"))
-    found = held.unionByName(asking).groupBy("b", "qb").applyInArrow(search, "query_id long, vec_id long, score double")
+    found = held.unionByName(asking).groupBy(F.size("v"), "b", "qb").applyInArrow(search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -24,6 +24,11 @@ CLUTTER = (
 )
 COMMENTS = ('<section id="comments"><h2>{t}</h2>{c}</section>', '<div class="comments">{c}</div>', '<ol class="comment-list">{c}</ol>', '<div id="disqus-thread">{c}</div>')
 HEADERS = ("<header><h1>{t}</h1>{l}</header>", "<nav>{l}</nav>", '<div id="header"><a href="/">{t}</a></div>', '<div class="menu">{l}</div>', '<div class="navbar">{l}</div>')
+#: Parts of main text other than paragraphs.
+PARTS = (
+    "<h2>{t}</h2>", "<ul><li>{s}</li><li>{s}</li></ul>", "<blockquote>{s}</blockquote>", '<figure><img src="a.png"><figcaption>{s}</figcaption></figure>',
+    '<h2>{t}</h2><ol class="sources"><li><a href="/">{s}</a></li><li><a href="/">{s}</a></li><li><a href="/">{s}</a></li></ol>', "<h3>{t}</h3>{l}", "<table><tr><td>{t}</td><td>{s}</td></tr></table>",
+)
 FOOTERS = ("<footer>&copy; {s}</footer>", '<div id="footer"><p>{s}</p>{l}</div>', "<footer>{l}<p>{s}</p></footer>", '<div class="footer">{s}</div>')
 
 
@@ -45,7 +50,7 @@ def labelled_page(number: int) -> str:
     clutter = lambda most: [_filled(draw, draw.choice(CLUTTER)).replace(">", ' data-main="0">', 1) for _ in range(draw.randint(0, most))]
     size = draw.choice((1, 2, 4, 10, 30))
     blocks = [f"<p>{_words(draw, 2, draw.choice((8, 40, 150)))}</p>" for _ in range(draw.randint(1, size))]
-    for extra in (f"<h2>{_words(draw, 1, 6)}</h2>", f"<ul><li>{_words(draw, 2, 12)}</li><li>{_words(draw, 2, 12)}</li></ul>", f"<blockquote>{_words(draw, 4, 30)}</blockquote>", *clutter(1)):
+    for extra in (*(_filled(draw, part) for part in draw.sample(PARTS, 4)), *clutter(1)):
         if draw.random() < 0.4:
             blocks.insert(draw.randint(0, len(blocks)), extra)
     wrapper = draw.choice(WRAPPERS).format(m='data-main="1"')

@@ -10,9 +10,14 @@ import numpy as np
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text stays in the line of what stands around them.
-INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup td th time tt u var wbr".split())
-#: Elements that hold no prose.
-HIDDEN = frozenset("button canvas head iframe math noscript object option script select style svg template textarea title".split())
+INLINE = frozenset(
+    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup td th time tt u var wbr "
+    "math merror mfrac mi mmultiscripts mn mo mover mpadded mroot mrow ms msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
+)
+#: Elements that hold no prose.  They may stand within a line.
+HIDDEN = frozenset("annotation annotation-xml button canvas head iframe noscript object option script select style svg template textarea title".split())
+#: Elements that leave an open head open.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 #: Elements that end an open one of the same set.
 SIBLINGS = [{"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"}]
 CONTAINERS = frozenset("ul ol dl table tbody thead tfoot select".split())
@@ -57,11 +62,13 @@ class PageNodes(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.within["head"] and (tag == "body" or self.hidden == 1 and tag not in IN_HEAD):
+            self._end("head")  # pages may leave out its end
         if tag == "br" or tag in ("td", "th"):
             self.handle_data(" ")
         if tag in VOID:
             return
-        inline = tag in INLINE
+        inline = tag in INLINE or tag in HIDDEN or self.hidden > 0
         if not inline and self.within["p"]:
             self._end("p")
         for group in SIBLINGS:
@@ -86,10 +93,10 @@ class PageNodes(HTMLParser):
     def _end(self, tag: str) -> None:
         name = None
         while name != tag:
-            name, _ = self.open.pop()
+            name, node = self.open.pop()
             self.within[name] -= 1
             self.hidden -= name in HIDDEN
-        if tag not in INLINE:
+        if node != self.open[-1][1]:
             self.line += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -97,6 +104,8 @@ class PageNodes(HTMLParser):
             self._end(tag)
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and not data.isspace():
+            self._end("head")
         if not self.hidden:
             self.pieces.append((self.open[-1][1], self.line, data, self.within["a"] > 0))
 

@@ -28,23 +28,26 @@ ANCHOR = 64
 #: An anchor with more occurrences than this is resolved window by window.
 CROWD = 20_000
 
-_SEEDS = np.random.default_rng(11).integers(1, 2**63, 256 + 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: For each of two hashes, a number per byte and the factors that join strings.
+_SEEDS = np.random.default_rng(11).integers(1, 2**63, (2, 256 + 16), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _hashes(data: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
-    """A hash of each string of ``length`` bytes, by where it starts."""
+def _hashes(data: np.ndarray, length: int, which: int = 0) -> np.ndarray:
+    """One of two independent hashes of each string of ``length`` bytes, by where
+    it starts."""
     if len(data) < length:
         return np.zeros(0, dtype=np.uint64)
     out, covered, size = None, 0, 1
-    level = _SEEDS[data.astype(np.int64)] + np.uint64(seed)
+    seeds = _SEEDS[which]
+    level = seeds[data.astype(np.int64)]
     while True:
         if length & size:  # put together from powers of two
             part = level[covered : covered + len(data) - length + 1]
-            out = part if out is None else out * _SEEDS[-1] + part
+            out = part if out is None else out * seeds[-1] + part
             covered += size
         if covered == length:
             return mix64(out)
-        level = level[:-size] * _SEEDS[256 + size.bit_length()] + level[size:]
+        level = level[:-size] * seeds[256 + size.bit_length()] + level[size:]
         size *= 2
 
 
@@ -220,7 +223,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 200, id_col: str = "doc_id"
                             pa.array(np.full(len(part), batch["id"][i].as_py())),
                             pa.array(part),
                             held.field("anchor").slice(a, len(part)),
-                                pa.array(np.minimum(len(data) - part, length).astype(np.int32)),
+                            pa.array(np.minimum(len(data) - part, length).astype(np.int32)),
                             binary_rows(views[part]),
                         ],
                         ["id", "at", "anchor", "after", "context"],
@@ -247,7 +250,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 200, id_col: str = "doc_id"
             for i in range(len(rows)):
                 at, after = batch["at"][i].as_py(), batch["after"][i].as_py()
                 starts = np.arange(max(0, reach - at), min(reach, reach + after - length) + 1)
-                two = [_hashes(rows[i], length, seed)[starts].view(np.int64) for seed in (0, 1)]
+                two = [_hashes(rows[i], length, which)[starts].view(np.int64) for which in (0, 1)]
                 ids = pa.array(np.full(len(starts), batch["id"][i].as_py()))
                 yield pa.RecordBatch.from_arrays([ids, pa.array((starts - reach + at).astype(np.int32)), *map(pa.array, two)], ["id", "start", "one", "two"])
 

@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from callscope.llm.tables import unused
+
 
 def shuffle_into_shards(
     docs: DataFrame,
@@ -30,30 +32,31 @@ def shuffle_into_shards(
     ``shards`` - 1, and ``slot``, the row's place in its shard, without gaps
     from 0.  The numbers of rows of two shards differ by one at most.  Seed,
     ids and texts decide the order, so reruns agree.  Rows with a null id or
-    text and repeated rows are rows like any other; an empty table gives an
-    empty one.
+    text and repeated rows are rows like any other; only rows that agree in both
+    share a bucket.  An empty table gives an empty one.
     """
     docs = docs.drop("shard", "slot")
     size = F.coalesce(F.octet_length(text_col), F.lit(0)) + 1
     rows, total = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
     buckets = max(1, -(-total // bucket_bytes))
+    number, begin = unused(docs, "bucket"), unused(docs, "start")
     # Ids are hashed twice: the texts may have been chosen by the same hash before.
-    scattered = docs.withColumn("_bucket", F.pmod(F.xxhash64(F.lit(seed), F.xxhash64(F.lit("shards"), F.col(id_col))), F.lit(buckets)))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = scattered.groupBy("_bucket").count().select("_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    scattered = docs.withColumn(number, F.pmod(F.xxhash64(F.lit(seed), F.xxhash64(F.lit("shards"), F.col(id_col)), F.col(text_col)), F.lit(buckets)))
+    before = Window.orderBy(number).rowsBetween(Window.unboundedPreceding, -1)
+    starts = scattered.groupBy(number).agg(F.count(F.lit(1)).alias("n")).select(number, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(begin))
     ends = np.array([s * rows // shards for s in range(1, shards + 1)])
 
     def shuffled(bucket: pa.Table) -> pa.Table:
         bucket = bucket.take(pa.compute.sort_indices(bucket, [(id_col, "ascending"), (text_col, "ascending")]))
-        number, start = bucket["_bucket"][0].as_py(), bucket["_start"][0].as_py()
-        bucket = bucket.drop_columns(["_bucket", "_start"]).take(np.random.default_rng([seed, number]).permutation(len(bucket)))
-        place = start + np.arange(len(bucket))
+        place = bucket[begin][0].as_py() + np.arange(len(bucket))
+        order = np.random.default_rng([seed, bucket[number][0].as_py()]).permutation(len(bucket))
+        bucket = bucket.drop_columns([number, begin]).take(order)
         shard = np.searchsorted(ends, place, side="right")
         slot = place - np.concatenate([[0], ends])[shard]
         return bucket.append_column("shard", pa.array(shard, pa.int32())).append_column("slot", pa.array(slot, pa.int64()))
 
     # one row per bucket: some megabytes for a hundred terabytes
-    placed = scattered.join(F.broadcast(starts), "_bucket")
+    placed = scattered.join(F.broadcast(starts), number)
     schema = docs.withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("long")}).schema
-    placed.groupBy("_bucket").applyInArrow(shuffled, schema).write.parquet(path)
+    placed.groupBy(number).applyInArrow(shuffled, schema).write.parquet(path)
     return docs.sparkSession.read.schema(schema).parquet(path)

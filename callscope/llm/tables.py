@@ -18,6 +18,14 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def unused(rows: DataFrame, name: str) -> str:
+    """A name for a passing column that ``rows`` does not have yet."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, the smallest id that it is connected with, for
     every id in the columns ``a`` and ``b`` of ``links``.
