@@ -1,10 +1,12 @@
 """Near-duplicate documents with an LSH forest over MinHash signatures.
 
 Every tree of the forest sorts the documents by their signature, each from
-another component on.  Documents with a long common prefix in a tree are
-candidates: those that share the first components form a region, and where a
-region is crowded the prefix gets longer.  Candidates are then compared on
-their full sets of word shingles.
+another component on.  Neighbours in such an order have the longest common
+prefixes; a stretch of documents that agree in the first components is a region,
+and those in it are candidates.  Where a region is crowded, its depth adapts: it
+is cut where neighbours have least in common.  What these cuts keep apart, and no
+other tree brings together, then meets over the whole region.  Candidates are
+compared on their full sets of word shingles.
 """
 
 from __future__ import annotations
@@ -26,10 +28,8 @@ COMPONENTS = 8 * TREES
 #: Candidates agree on this share of their signatures.  At a similarity of 0.75
 #: a pair falls short of it once in some hundred thousand cases.
 LIKELY = 0.56
-#: A region with more documents than this is split by longer prefixes, of which
-#: every document has some.
+#: Documents of a region that are compared at once.
 REGION = 20_000
-LONGER = 4
 #: Documents of a candidate cluster whose full sets meet in one task.
 BLOCK = 4_000
 #: About as many rows of a large group are in all of its blocks.
@@ -148,6 +148,66 @@ def _groups(keys: np.ndarray) -> Iterator[tuple[int, int]]:
             yield a, b
 
 
+def _piece(orders: np.ndarray) -> int:
+    """Where to cut a crowded region: in the second half of what can be compared
+    at once, the place at which two neighbours have least in common."""
+    half = REGION // 2
+    differ = orders[half : REGION + 1] != orders[half - 1 : REGION]
+    common = np.where(differ.any(axis=1), differ.argmax(axis=1), orders.shape[1])
+    return half + int(common.argmin())
+
+
+def link_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links ``a``, ``b`` between likely neighbours in a part of a tree's order.
+
+    The first eight bytes of an order name the region, the others are the
+    signature.  Regions that are cut here, for their size or because the part
+    begins or ends in them, are also returned row by row, with their ``group``
+    and signature as ``data``.
+    """
+    ids, orders = np.zeros(0, dtype=np.int64), np.zeros((0, 8 + COMPONENTS), dtype=np.uint8)
+    cut = None  # the region that is not whole here
+    found: list[tuple] = []
+
+    def take(a: int, b: int, whole: bool) -> None:
+        rows, signature = ids[a:b], orders[a:b, 8:]
+        if b - a > 1:
+            one, other = _star(rows, likely_groups(signature))
+            found.append((one, other, None, None))
+        if not whole:
+            found.append((rows, None, orders[a:b, :8].copy().view(">i8").ravel().astype(np.int64), signature))
+
+    def made() -> Iterator[pa.RecordBatch]:
+        for one, other, group, signature in found:
+            none = lambda kind: pa.nulls(len(one), kind)
+            columns = [pa.array(one), none(pa.int64()) if other is None else pa.array(other), none(pa.int64()) if group is None else pa.array(group)]
+            yield pa.RecordBatch.from_arrays([*columns, none(pa.binary()) if signature is None else binary_rows(signature)], ["a", "b", "group", "data"])
+        found.clear()
+
+    for batch in batches:
+        ids = np.concatenate([ids, batch["id"].to_numpy()])
+        orders = np.concatenate([orders, matrix(batch["order"], 8 + COMPONENTS)])
+        if cut is None and len(orders):
+            cut = orders[0, :8].tobytes()
+        starts = np.flatnonzero((orders[1:, :8] != orders[:-1, :8]).any(axis=1)) + 1
+        done = 0
+        for start in starts:
+            whole = orders[done, :8].tobytes() != cut
+            if start - done > 1 or not whole:
+                take(done, start, whole)
+            done = start
+        while len(orders) - done > REGION:
+            cut = orders[done, :8].tobytes()
+            piece = _piece(orders[done:])
+            take(done, done + piece, False)
+            done += piece
+        ids, orders = ids[done:], orders[done:]
+        yield from made()
+    if len(ids):
+        take(0, len(ids), False)
+        yield from made()
+
+
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
     """One row per document: its id, ``n_shingles`` (distinct shingles of five
     words), ``component_id`` and ``kept``.
@@ -189,12 +249,12 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     one_each = filled.join(alike.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
     distinct = stored(one_each.select("id", "sig", "keys"), "distinct")
 
-    in_trees = distinct.select("id", F.col("sig").alias("data"), F.posexplode("keys").alias("tree", "group"))
-    crowded = stored(in_trees.groupBy("group").count().where(F.col("count") > REGION).select("group", F.lit(True).alias("crowded")), "crowded")
-    # Several longer prefixes, so that similar documents still share one.
-    starts = [F.pmod(F.col("tree") * 8 + 4 + 4 * i, F.lit(COMPONENTS)) + 1 for i in range(LONGER)]
-    longer = F.array(*[F.xxhash64("group", F.lit(i), F.substring("data", start, F.lit(3))) for i, start in enumerate(starts)])
-    placed = in_trees.join(crowded, "group", "left").select("id", "data", F.explode(F.when(F.col("crowded"), longer).otherwise(F.array("group"))).alias("group"))
+    start = F.col("tree") * 8 + 1
+    own_order = F.concat(F.unhex(F.lpad(F.hex("group"), F.lit(16), F.lit("0"))), F.substring("sig", start, F.lit(COMPONENTS)), F.substring("sig", F.lit(1), start - 1))
+    in_trees = distinct.select("id", "sig", F.posexplode("keys").alias("tree", "group")).select("id", own_order.alias("order"))
+    ordered = in_trees.repartitionByRange("order", "id").sortWithinPartitions("order", "id")
+    met = stored(ordered.mapInArrow(link_neighbours, "a long, b long, group long, data binary"), "neighbours")
+    near, apart = met.where("group is null").select("a", "b"), met.where("group is not null").select(F.col("a").alias("id"), "group", "data")
 
     def likely(rows: pa.Array) -> np.ndarray:
         return likely_groups(matrix(rows, COMPONENTS))
@@ -202,7 +262,7 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     def similar(rows: pa.Array) -> np.ndarray:
         return similar_groups([np.frombuffer(s, dtype=np.uint64) for s in rows.to_pylist()], percent)
 
-    clusters = stored(connected_components(linked_within(placed, likely, REGION)), "candidates")
+    clusters = stored(connected_components(linked_within(apart, likely, REGION, known=near)), "candidates")
     members = clusters.select("id", F.col("component").alias("group"))
     links = linked_within(members.dropDuplicates(["id"]), similar, BLOCK, lambda rows: _with_sets(texts, rows))
 
@@ -234,6 +294,7 @@ def linked_within(
     labels_of: Callable[[pa.Array], np.ndarray],
     block: int,
     with_data: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """Links ``a``, ``b`` that connect what is similar within each ``group`` of
     the rows ``id``, which ``with_data`` gives the column ``data``.
@@ -242,6 +303,8 @@ def linked_within(
     A group of more than ``block`` rows is cut into blocks, with some of its
     rows in all of them.  That connects a crowd of copies, whatever its size.
     Only the rows outside the largest connected part then meet all others.
+    Links that are ``known`` already take the place of these blocks, and are
+    returned with the rest.
     """
     buckets = max(1, members.count() // block)
 
@@ -271,12 +334,17 @@ def linked_within(
 
     large = stored(members.groupBy("group").count().where(F.col("count") > block).select("group", parts(F.col("count")).alias("blocks")), "large")
     if large.isEmpty():
-        return links(with_data(members), "group")
+        found = links(with_data(members), "group")
+        return found if known is None else known.union(found)
 
     placed = members.join(large, "group", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     everywhere = F.pmod(F.xxhash64(F.lit("everywhere"), "id"), F.col("blocks") * max(1, block // SHARED)) == 0
     blocks = F.when(everywhere, every("blocks")).otherwise(F.array(part("blocks")))
-    first = stored(links(with_data(placed).withColumn("block", F.explode(blocks)), "group", "block"), "links")
+    if known is None:
+        found = links(with_data(placed).withColumn("block", F.explode(blocks)), "group", "block")
+    else:
+        found = known.union(links(with_data(members.join(large, "group", "left_anti")), "group"))
+    first = stored(found, "links")
 
     crowd = members.join(large, "group").join(connected_components(first), "id", "left").withColumn("component", F.coalesce("component", "id"))
     sizes = stored(crowd.groupBy("group", "component").count(), "parts")
