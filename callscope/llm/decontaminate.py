@@ -44,8 +44,8 @@ BETWEEN = rf"{NO_WORD}|(?={UNSPACED})(?<=[\p{{L}}\p{{N}}])|(?<={UNSPACED})(?=[\p
 
 def _words(text: Column) -> Column:
     """Hashes of a text's runs of letters and digits, in lower case, and of each
-    letter of scripts without spaces; null for a null text.  A text that begins
-    or ends otherwise has an empty word there."""
+    letter of scripts without spaces; null for a null text.  A text that ends
+    otherwise has an empty word there."""
     parts = F.when(text.rlike(UNSPACED), F.split(F.lower(text), BETWEEN)).otherwise(F.split(F.lower(text), NO_WORD))
     return F.transform(parts, lambda w: F.xxhash64(w))
 
@@ -80,6 +80,7 @@ def find_leaks(
     item_text_col: str = "text",
     min_share: float = 0.75,
     min_run: int = 13,
+    min_words: int = 1,
 ) -> DataFrame:
     """Documents that hold a benchmark passage: ``doc_id``, ``item_id``,
     ``start`` (the first word's place in the document, from 0), ``n_words``
@@ -88,13 +89,15 @@ def find_leaks(
     A passage counts as leaked where at least ``min_share`` of its words stand
     in the document, at the same distances or in pieces moved by up to a quarter
     of its length.  So does a part of it: ``min_run`` equal words that are at
-    least ``min_share`` of the words between the first and the last.  One row
+    least ``min_share`` of the words between the first and the last; where words
+    are changed within such a part, a seed has to fall between them.  One row
     per pair, with its best place.  A passage of a word or two counts wherever
-    these stand.  Texts that are null or without words match nothing.  Repeated
+    these stand; those of fewer than ``min_words`` are not looked for.  Texts that are null or without words match nothing.  Repeated
     rows change nothing.
     """
     passage = F.regexp_replace(F.col(item_text_col), f"^{NO_WORD}|{NO_WORD}$", "")
     items = benchmark.where(passage != "").select(F.col(item_col).alias("item_id"), _words(passage).alias("item_words")).distinct().withColumn("n_words", F.size("item_words"))
+    items = items.where(F.col("n_words") >= min_words)
     level = F.array_max(F.filter(F.array(*map(F.lit, MASKS)), lambda least: least <= F.col("n_words")))
     levels = sorted(row[0] for row in items.select(level).distinct().collect()) or [max(MASKS)]
     chosen = [_seeds(items.where(level == least).select(F.col("item_id").alias("id"), F.col("item_words").alias("words")), MASKS[least]) for least in levels]
@@ -103,7 +106,7 @@ def find_leaks(
     small = seeds.count() <= BROADCAST_SEEDS
     held = F.broadcast if small else (lambda side: side)
 
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.regexp_replace(text_col, f"^{NO_WORD}", "").alias("text"))
     places = _seeds(texts.select(F.col("doc_id").alias("id"), _words(F.col("text")).alias("words")), masks).select(F.col("id").alias("doc_id"), "at", "seed")
     hits = places.join(held(seeds), "seed").select("doc_id", F.struct("item_id", "n_words", (F.col("at") - F.col("item_at")).alias("start")).alias("hit"))
 
@@ -142,8 +145,11 @@ def find_leaks(
     )
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", min_words: int = 5, **options) -> DataFrame:
     """The rows of ``docs`` without a leaked passage, all columns unchanged.
-    Rows with a null id stay."""
-    leaked = find_leaks(docs, benchmark, id_col=id_col, **options).select(id_col).distinct()
+
+    A passage counts from ``min_words`` words on, as shorter ones, such as a plain
+    answer, stand in many clean documents.  Rows with a null id stay.
+    """
+    leaked = find_leaks(docs, benchmark, id_col=id_col, min_words=min_words, **options).select(id_col).distinct()
     return docs.hint("merge").join(leaked, id_col, "left_anti").select(docs.columns)

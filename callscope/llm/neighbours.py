@@ -80,10 +80,16 @@ def nearest_neighbours(
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"), F.coalesce(is_query, F.lit(False)).alias("q"))
     usable = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
     rows = rows.where(F.col("id").isNotNull() & F.col("v").isNotNull() & usable).dropDuplicates(["id"]).withColumn("width", F.size("v"))
-    drawn = Window.partitionBy("width").orderBy(F.xxhash64("id"), "id")
-    sample = rows.withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= pivots).orderBy("width", "place").select("width", "v").collect()
     norm = F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)
     lengths = {r[0]: (r[1], r[2]) for r in rows.groupBy("width").agg(F.count(F.lit(1)), F.max(norm)).collect()}
+    # Some ten times as many as are needed are ranked, whatever the size of the table.
+    draw = F.shiftrightunsigned(F.xxhash64("id"), 11) / F.lit(float(2**53))
+    few = F.lit(False)
+    for width, (n, _) in lengths.items():
+        few |= (F.col("width") == width) & (draw < 10 * pivots / n)
+    drawn = Window.partitionBy("width").orderBy(draw, "id")
+    ranked = rows.where(few).withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= pivots)
+    sample = ranked.orderBy("width", "place").select("width", "v").collect()
     blocks = max(1, -(-sum(n for n, _ in lengths.values()) // block_rows))
     query_blocks = max(1, -(-blocks // 20))
 

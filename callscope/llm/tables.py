@@ -32,12 +32,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Every round hangs the larger neighbours of each node, then the smaller ones,
     on the smallest of them, until nothing moves.  A node with very many links is
-    aggregated before it is shuffled and its join can be split.
+    aggregated before it is shuffled.  The aggregate is stored, as Spark splits a
+    crowded key in a join of two tables, but not in one with a table's own sums.
     """
 
     def hang(pairs: DataFrame, larger: bool) -> DataFrame:
         both = pairs.union(pairs.select("b", "a")) if larger else pairs
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        least = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("m")), "least")
         near = both.join(least, "a")
         moved = near.where(F.col("b") > F.col("a")).select("b", "m") if larger else near.select("b", "m").union(least.select("a", "m"))
         return moved.toDF("a", "b").where(F.col("a") > F.col("b")).distinct()

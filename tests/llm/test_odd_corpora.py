@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from callscope.llm import main_text, mixing, neighbours, repeated_text, shards
+from callscope.llm import decontaminate, main_text, mixing, neighbours, repeated_text, shards
 
 VECTORS = "vec_id long, embedding array<double>, rank string"
 
@@ -101,3 +101,45 @@ def test_main_text_of_pages_without_a_closed_head(spark):
     pages = spark.createDataFrame([(i, "u", f"{start}{menu}<article>{story}</article>") for i, start in enumerate(starts)], "page_id long, url string, html string")
     got = main_text.extract_main_text(pages, main_text.train_node_model(spark)).collect()
     assert {r["page_id"]: r["text"].split("\n\n") for r in got} == {i: text for i in range(len(starts))}
+
+
+def leaked(texts, items, share=0.75, run=13, run_share=0.75):
+    """Pairs of document and passage, found by laying each passage over every
+    place of each document.  Of its words, ``share`` are equal there, or ``run``
+    that are ``run_share`` of those between them."""
+    found = set()
+    for d, text in texts.items():
+        for i, item in items.items():
+            for start in range(-len(item), len(text)):
+                same = [n for n in range(len(item)) if 0 <= start + n < len(text) and text[start + n] == item[n]]
+                runs = any(run_share * (b - a + 1) <= run for a, b in zip(same, same[run - 1 :]))
+                if len(same) >= share * len(item) or runs:
+                    found.add((d, i))
+    return found
+
+
+def test_leaks_as_found_at_every_place(spark):
+    draw = random.Random(12)
+    words = lambda n: ["".join(draw.choices("abcdefghij", k=6)) for _ in range(n)]
+    items = {i: words(draw.choice([4, 9, 16, 30, 60])) for i in range(12)}
+    texts = {}
+    for d in range(150):
+        part = list(draw.choice(list(items.values())))
+        for n in draw.sample(range(len(part)), len(part) * draw.choice([0, 0, 10, 22, 45]) // 100):
+            part[n] = "changed"
+        texts[d] = words(draw.randint(0, 9)) + part[draw.choice([0, 0, 0, len(part) // 2]) :] + words(draw.randint(0, 9))
+    docs = spark.createDataFrame([(d, '"' + ", ".join(text)) for d, text in texts.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in items.items()], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]): r["start"] for r in decontaminate.find_leaks(docs, benchmark).collect()}
+    # a part with changed words is found where a seed falls between them
+    wanted, possible = leaked(texts, items, run_share=1), leaked(texts, items)
+    assert wanted <= got.keys() <= possible and len(possible - got.keys()) <= 2
+    whole = [(d, i) for d, i in wanted if any(texts[d][n : n + len(items[i])] == items[i] for n in range(9))]
+    assert whole and all(texts[d][got[d, i] :][: len(items[i])] == items[i] for d, i in whole)
+
+
+def test_short_passages_do_not_cost_a_document(spark):
+    docs = spark.createDataFrame([(1, "so yes it is"), (2, "what is the capital of this country then"), (None, "yes")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "Yes"), (2, "What is the capital of this country?")], "item_id long, text string")
+    assert {r["item_id"] for r in decontaminate.find_leaks(docs, benchmark).collect()} == {1, 2}
+    assert {r["doc_id"] for r in decontaminate.drop_leaks(docs, benchmark).collect()} == {1, None}
