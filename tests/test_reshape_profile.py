@@ -129,29 +129,15 @@ def test_profiles_of_odd_columns(spark):
     assert [tuple(r) for r in profile.column_profile(empty).collect()] == [("a", 0, 0), ("b", 0, 0)]
 
 
-def java_random_doubles(seed, count):
-    """The sequence of java.util.Random(seed).nextDouble()."""
-    mask = (1 << 48) - 1
-    state = (seed ^ 0x5DEECE66D) & mask
-
-    def nxt(bits):
-        nonlocal state
-        state = (state * 0x5DEECE66D + 0xB) & mask
-        return state >> (48 - bits)
-
-    return [((nxt(26) << 27) + nxt(27)) * 2.0**-53 for _ in range(count)]
-
-
-def test_percentiles_of_the_seeded_series(spark):
-    u = java_random_doubles(100, 10000)
-    series = [u[i - 1] * (i - 0.1 * i) for i in range(1, 10001)]
-    assert series[0] == 0.6498086893736791 and series[1] == 0.3509569032258693
-    df = spark.createDataFrame([(v,) for v in series], "value double")
-    exact = {r["percentile"]: r["value"] for r in quantiles.percentiles(df, "value", [0.75, 0.25, 0.5], 0).collect()}
-    assert exact == {"p25": 606.7331396942973, "p50": 1657.9200193098375, "p75": 3425.267237661437}
-    approx = {r["percentile"]: r["value"] for r in quantiles.percentiles(df, "value").collect()}
-    assert approx["p50"] > 1578.0
-    assert approx == exact
+def test_percentiles_are_values_of_their_rank(spark):
+    """Values in a scattered order, each third one repeated and some missing."""
+    values = [float(n * 7919 % 4001 // 3) for n in range(4001)]
+    df = spark.createDataFrame([(v,) for v in [*values, None, float("nan")]], "value double")
+    ranked = sorted(values)
+    exact = {"p10": ranked[400], "p50": ranked[2000], "p90": ranked[3600]}
+    for error in (0, 1e-4):
+        got = quantiles.percentiles(df, "value", [0.9, 0.1, 0.5], error).collect()
+        assert {r["percentile"]: r["value"] for r in got} == exact
 
 
 def test_percentile_edges(spark):
