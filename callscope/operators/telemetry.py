@@ -208,6 +208,7 @@ def run_status(events: DataFrame) -> DataFrame:
         F.max(F.when(term, F.col("event_time"))).alias("last_terminated_at"),
         F.max(term.cast("int")).alias("_term"),
         F.min_by(F.col("exception"), F.when(failed_term, F.struct(F.col("event_time"), F.col("exception")))).alias("exception"),
+        F.min(F.when(failed_term, F.col("exception"))).alias("least_exception"),
         F.min(F.when(prog, F.col("batch_id"))).alias("first_batch"),
         F.max(F.when(prog, F.col("batch_id"))).alias("last_batch"),
         F.count_distinct(F.when(prog, F.col("batch_id"))).alias("batches"),
@@ -317,3 +318,109 @@ def state_growth(progress: DataFrame) -> DataFrame:
         "dropped_rows",
         lost.alias("loss_percentage"),
     )
+
+
+def query_shape(description: Column) -> Column:
+    """SQL text with its quoted strings and digits as ``?`` and its white space
+    evened out, so that executions of one query with other literals agree."""
+    no_text = F.regexp_replace(description, "'[^']*'", "?")
+    no_digits = F.regexp_replace(no_text, "[0-9]+", "?")
+    return F.trim(F.regexp_replace(no_digits, "[ \\t\\r\\n]+", " "))
+
+
+def source_breaks(progress: DataFrame) -> DataFrame:
+    """Batches that did not take up a source where the batch before had stopped.
+
+    A source is a query's position in ``sources``.  ``finding`` is ``repeated``
+    when the batch starts where the one before had started too, else ``jump``.
+
+    The batches of a source are compared within each hour, and the first one of
+    an hour with the last one before it.  So a query with a large share of all
+    reports is spread over its hours.
+    """
+    source, hour = ["query_id", "source_index"], F.floor(F.unix_seconds("reported_at") / 3600)
+    order = ["reported_at", "batch_id", "run_id"]
+    reports = (
+        progress_batches(progress)
+        .select("query_id", *order, F.posexplode("sources").alias("source_index", "source"))
+        .where(F.col("source").isNotNull())
+        .withColumn("hour", hour)
+    )
+    report = F.struct("source.start_offset", "source.end_offset", "run_id")
+    last = reports.groupBy(*source, "hour").agg(F.max_by(report, F.struct(*order)).alias("last"))
+    earlier_hour = F.lag("last").over(Window.partitionBy(*source).orderBy("hour")).alias("earlier")
+    same_hour = F.lag(report).over(Window.partitionBy(*source, "hour").orderBy(*order))
+    compared = (
+        reports.withColumn("within", same_hour)
+        .join(last.select(*source, "hour", earlier_hour), [*source, "hour"])
+        .withColumn("before", F.coalesce("within", "earlier"))
+    )
+    start = F.col("source.start_offset")
+    broken = compared.where(F.col("before").isNotNull() & ~start.eqNullSafe(F.col("before.end_offset")))
+    return broken.select(
+        "query_id",
+        F.col("source_index").cast("int").alias("source_index"),
+        "run_id",
+        "batch_id",
+        F.when(start.eqNullSafe(F.col("before.start_offset")), "repeated").otherwise("jump").alias("finding"),
+        start.alias("start_offset"),
+        F.col("before.end_offset").alias("expected_offset"),
+        F.col("source.input_rows").alias("input_rows"),
+        (F.col("before.run_id") != F.col("run_id")).alias("after_restart"),
+    )
+
+
+def next_starts(failures: DataFrame, events: DataFrame) -> DataFrame:
+    """``run_id`` and ``restarted_at`` of every failed run: the first start of
+    another run of its query, at or after ``failed_at`` (null without one).
+
+    Starts and failures of a query stand on one time line.  Starts of one run in
+    a row form a stretch, so the start that follows a failure is the next one or,
+    if that is the failed run's own, the first of the next stretch.
+    """
+    started = events.where(F.col("phase") == F.lit("started")).select("query_id", "run_id", F.col("event_time").alias("at")).distinct()
+    in_order = Window.partitionBy("query_id").orderBy("at", "run_id")
+    opens = F.when(F.coalesce(F.lag("run_id").over(in_order) != F.col("run_id"), F.lit(True)), F.col("at"))
+    following = in_order.rowsBetween(1, Window.unboundedFollowing)
+    starts = started.withColumn("opens", opens).withColumn("next_opens", F.min("opens").over(following))
+    points = starts.select("query_id", "at", F.struct("at", "run_id", "next_opens").alias("start"), F.lit(None).cast("string").alias("failed_run"))
+    ends = failures.select("query_id", F.col("failed_at").alias("at"), F.lit(None).cast(points.schema["start"].dataType), "run_id")
+    from_here = Window.partitionBy("query_id").orderBy("at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    following_start = points.union(ends).withColumn("start", F.min("start").over(from_here)).where(F.col("failed_run").isNotNull())
+    own = F.col("start.run_id") == F.col("failed_run")
+    return following_start.select(
+        F.col("failed_run").alias("run_id"), F.when(own, F.col("start.next_opens")).otherwise(F.col("start.at")).alias("restarted_at")
+    )
+
+
+def recent_losses(failures: DataFrame, tasks: DataFrame, changes: DataFrame, span_seconds: int = 3600) -> DataFrame:
+    """``run_id`` of every failed run with the ``tasks``, ``failed_tasks`` and
+    ``executors_removed`` of its application in the ``span_seconds`` up to its
+    failure.
+
+    Each count is the difference of two running totals, at the failure and a
+    span earlier.  So failures and tasks are never paired, however many of
+    either an application has.
+    """
+    apps = failures.select("app_id").distinct()
+    finished = F.unix_micros("finished_at").alias("at")
+    removed = changes.where(F.col("delta") == -1).dropDuplicates(["app_id", "seq"])
+    kinds = {
+        "tasks": tasks.select("app_id", finished),
+        "failed_tasks": tasks.where("failed").select("app_id", finished),
+        "executors_removed": removed.select("app_id", (F.col("time_ms") * 1000).alias("at")),
+    }
+    failed_us = F.unix_micros("failed_at")
+    edges = F.array(
+        F.struct(failed_us.alias("at"), F.lit(1).alias("sign")),
+        F.struct((failed_us - F.lit(span_seconds * 1_000_000)).alias("at"), F.lit(-1).alias("sign")),
+    )
+    line = failures.select("app_id", F.explode(F.array(*map(F.lit, kinds))).alias("kind"), "run_id", edges.alias("edges")).select(
+        "app_id", "kind", "run_id", F.inline("edges"), F.lit(0).cast("long").alias("n"), F.lit(True).alias("is_edge")
+    )
+    for kind, events in kinds.items():
+        counts = events.join(apps, "app_id", "left_semi").groupBy("app_id", "at").agg(F.count(F.lit(1)).alias("n"))
+        line = line.unionByName(counts.withColumns({"kind": F.lit(kind), "is_edge": F.lit(False)}), allowMissingColumns=True)
+    totals = running_sum(line, ["app_id", "kind"], "n", "so_far", time_col="at", tie_col="is_edge", bucket_ms=BUCKET_MS * 1000)
+    change = F.col("sign") * F.col("so_far")
+    return totals.where("is_edge").groupBy("run_id").agg(*[F.sum(F.when(F.col("kind") == kind, change)).alias(kind) for kind in kinds])

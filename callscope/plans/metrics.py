@@ -7,18 +7,21 @@ and a null key is its own group.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from callscope.functions.sketch import approx_distinct
-from callscope.operators import lateness, profile, quantiles, rollup
+from callscope.operators import lateness, profile, quantiles, recent, rollup
 from callscope.sources.rollup_store import (
     PARTITIONED_ROLLUP_COLUMNS,
     PARTITIONED_ROLLUP_SCHEMA,
     read_partitioned_rollup,
     write_partitioned_rollup,
 )
+from callscope.sources.metrics import METRIC_COLUMNS
 from callscope.sources.tables import read_table
 from callscope.workspace import run_dir
 
@@ -453,6 +456,60 @@ GROUP BY metric, countryCode, win
 """
 
 
+def metric_recent_context(spark: SparkSession, data_dir: str, window: str = "10 minutes", delay: str = "30 minutes") -> DataFrame:
+    """Every measurement beside the latest rollup window that its metric and
+    country had published by then, to judge calls without looking ahead."""
+    rows = _metrics(spark, data_dir).select(*METRIC_COLUMNS)
+    windows = lateness.rollup_as_streamed(rows, window=window, delay=delay)
+    return recent.with_recent_window(rows, windows, window=window, delay=delay)
+
+
+# Reference SQL for the recent context.  Keys are compared as text that tells
+# null from ''.
+METRIC_RECENT_CONTEXT_SQL = f"""
+WITH r AS (SELECT *, coalesce('=' || metric, '') AS m, coalesce('=' || countryCode, '') AS c
+           FROM ({METRIC_ROLLUP_BACKFILL_SQL})),
+q AS (SELECT *, "timestamp" - INTERVAL 30 MINUTES AS known, coalesce('=' || metric, '') AS m, coalesce('=' || countryCode, '') AS c
+      FROM call_metrics)
+SELECT q."timestamp", q.uuid, q.metric, q.value, q.countryCode, q.callDirection, q.received_at,
+       r.window_end AS recent_window_end, r."min" AS recent_min, r.mean AS recent_mean, r."max" AS recent_max,
+       r.total AS recent_total
+FROM q ASOF LEFT JOIN r ON q.m = r.m AND q.c = r.c AND q.known >= r.window_end
+"""
+
+
+#: Watermark delays, in minutes, that the delay report compares.
+COMPARED_DELAYS = (10, 30, 60, 120, 240, 480)
+
+
+def watermark_delay_report(spark: SparkSession, data_dir: str, delays: Sequence[int] = COMPARED_DELAYS) -> DataFrame:
+    """Per watermark delay: rows the rollup stream would lose, windows they
+    would damage, and the most windows it would hold open."""
+    return lateness.watermark_delay_costs(_metrics(spark, data_dir), delays)
+
+
+# Reference SQL for the delay report.
+WATERMARK_DELAY_REPORT_SQL = f"""
+WITH d AS (SELECT unnest([{", ".join(map(str, COMPARED_DELAYS))}])::INTEGER AS delay_minutes),
+b AS (SELECT *, epoch_ms(received_at) // 3600000 AS hour_no, epoch_ms("timestamp") // 600000 * 600000 + 600000 AS window_end
+      FROM call_metrics),
+h AS (SELECT hour_no, epoch_ms(max("timestamp")) AS mx FROM b GROUP BY 1),
+w AS (SELECT hour_no, max(mx) OVER (ORDER BY hour_no) AS seen,
+             max(mx) OVER (ORDER BY hour_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_before
+      FROM h),
+g AS (SELECT delay_minutes, metric, countryCode, window_end, count(*) AS n,
+             count(*) FILTER (window_end <= seen_before - delay_minutes * 60000) AS late,
+             min(hour_no) FILTER (seen_before IS NULL OR window_end > seen_before - delay_minutes * 60000) AS opened
+      FROM b JOIN w USING (hour_no), d WHERE "timestamp" IS NOT NULL GROUP BY ALL),
+o AS (SELECT delay_minutes, w.hour_no, count(*) AS n
+      FROM g JOIN w ON g.opened <= w.hour_no AND g.window_end > w.seen - delay_minutes * 60000 GROUP BY ALL)
+SELECT delay_minutes, coalesce(sum(late), 0)::BIGINT AS late_rows, 100.0::DOUBLE * sum(late) / sum(n) AS loss_percentage,
+       count(*) FILTER (late > 0) AS damaged_windows,
+       coalesce((SELECT max(o.n) FROM o WHERE o.delay_minutes = d.delay_minutes), 0) AS peak_open_windows
+FROM d LEFT JOIN g USING (delay_minutes) GROUP BY delay_minutes
+"""
+
+
 #: Measurements that a call record shows side by side.
 CALL_MEASUREMENTS = ("connect_duration", "loss_percentage", "jitter_ms", "round_trip_ms", "mos")
 
@@ -460,7 +517,8 @@ CALL_MEASUREMENTS = ("connect_duration", "loss_percentage", "jitter_ms", "round_
 def call_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per call: its time span, commonest country and direction, and its
     latest value of each quality measurement.  Redelivered rows count once."""
-    rows = _metrics(spark, data_dir).where(F.col("uuid").isNotNull()).distinct()
+    # Dealt by call first, so that equal rows and then calls meet without another shuffle.
+    rows = _metrics(spark, data_dir).where(F.col("uuid").isNotNull()).repartition("uuid").distinct()
 
     def latest(metric: str):
         held = F.when(F.col("metric") == metric, F.struct("received_at", "value"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from callscope.functions.time import iso_instant, utc_floor
 from callscope.operators import quantiles, telemetry as tm
 from callscope.sources.tables import read_table
+from callscope.workspace import written
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -722,3 +723,98 @@ SELECT run_id, batch_id, query_id, app_name, stream_name, reported_at, num_input
        dropped_rows, CASE WHEN num_input_rows <> 0 THEN 100.0::DOUBLE * dropped_rows / num_input_rows END AS loss_percentage
 FROM s WINDOW w AS (PARTITION BY run_id ORDER BY batch_id)
 """
+
+
+def sql_query_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finished SQL executions by query text without its literals: how often and
+    in how many applications each ran, and the time it took in total."""
+    ex = _executions(spark, data_dir).where(F.col("start_ms").isNotNull() & F.col("end_ms").isNotNull())
+    duration = F.col("end_ms") - F.col("start_ms")
+    return ex.groupBy(tm.query_shape(F.col("description")).alias("query_shape")).agg(
+        F.count(F.lit(1)).alias("executions"),
+        F.count_distinct("app_id").alias("apps"),
+        F.sum(duration).alias("total_ms"),
+        F.avg(duration).alias("mean_ms"),
+        F.max(duration).alias("max_ms"),
+    )
+
+
+# Reference SQL for query shapes.
+SQL_QUERY_SHAPES_SQL = _PAIRED_SQL + r"""
+SELECT trim(regexp_replace(regexp_replace(regexp_replace(description, '''[^'']*''', '?', 'g'), '[0-9]+', '?', 'g'),
+                           '[ \t\r\n]+', ' ', 'g'), ' ') AS query_shape,
+       count(*) AS executions, count(DISTINCT app_id) AS apps, sum(e - s)::BIGINT AS total_ms, avg(e - s) AS mean_ms,
+       max(e - s) AS max_ms
+FROM e WHERE s IS NOT NULL AND e IS NOT NULL GROUP BY 1
+"""
+
+
+def stream_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batches that read a source again or skipped a part of it, also across
+    restarts."""
+    return tm.source_breaks(_t(spark, data_dir, "query_progress"))
+
+
+# Reference SQL for the audit of stream input.
+STREAM_INPUT_AUDIT_SQL = _PROGRESS_SQL + """
+, r AS (SELECT query_id, run_id, batch_id, reported_at, (i - 1)::INTEGER AS source_index, s.start_offset AS b,
+               s.end_offset AS e, s.input_rows AS input_rows
+        FROM (SELECT *, unnest(sources) AS s, generate_subscripts(sources, 1) AS i FROM p) WHERE s IS NOT NULL),
+c AS (SELECT *, lag(b) OVER w AS last_b, lag(e) OVER w AS last_e, lag(run_id) OVER w AS last_run, row_number() OVER w AS n
+      FROM r WINDOW w AS (PARTITION BY query_id, source_index ORDER BY reported_at, batch_id, run_id))
+SELECT query_id, source_index, run_id, batch_id,
+       CASE WHEN b IS NOT DISTINCT FROM last_b THEN 'repeated' ELSE 'jump' END AS finding,
+       b AS start_offset, last_e AS expected_offset, input_rows, run_id <> last_run AS after_restart
+FROM c WHERE n > 1 AND b IS DISTINCT FROM last_e
+"""
+
+
+def stream_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One incident row per failed stream run: where it stopped, the state it
+    held, what its application lost in the hour before, and when it came back."""
+    events = _t(spark, data_dir, "query_events")
+    runs = tm.run_status(events).where(F.col("status") == F.lit("failed"))
+    # written first: failures are few, so the tables they look things up in need no shuffle
+    failures = written(
+        runs.select(
+            "run_id", "query_id", "app_id", F.col("ended_at").alias("failed_at"),
+            tm.exception_class("least_exception").alias("exception_class"), "last_batch",
+        ),
+        "stream_failures",
+    )
+    last = failures.select("run_id", F.col("last_batch").alias("batch_id"))
+    offset = F.get("sources", F.lit(0))["end_offset"].alias("last_offset")
+    stopped = tm.progress_batches(_t(spark, data_dir, "query_progress").join(last, ["run_id", "batch_id"], "left_semi"))
+    held = tm.state_growth(_t(spark, data_dir, "query_state").join(last, ["run_id", "batch_id"], "left_semi"))
+    return (
+        failures.join(stopped.select("run_id", offset), "run_id", "left")
+        .join(held.select("run_id", "state_rows"), "run_id", "left")
+        .join(tm.recent_losses(failures, _t(spark, data_dir, "task_ends"), _t(spark, data_dir, "executor_changes")), "run_id")
+        .join(tm.next_starts(failures, events), "run_id")
+        .select(*failures.columns, "last_offset", "state_rows", "tasks", "failed_tasks", "executors_removed", "restarted_at")
+    )
+
+
+# Reference SQL for failed stream runs.
+STREAM_FAILURE_REPORT_SQL = _RUNS_SQL + """
+, x AS (SELECT run_id, min(exception) AS exception FROM ev WHERE phase = 'terminated' GROUP BY 1),
+f AS (SELECT st.run_id, query_id, app_id, ended_at AS failed_at, last_batch,
+             regexp_replace(split_part(split_part(x.exception, chr(10), 1), ':', 1), '^\\s+|\\s+$', '', 'g') AS exception_class
+      FROM st JOIN x USING (run_id) WHERE status = 'failed'),
+p AS (SELECT DISTINCT ON (run_id, batch_id) run_id, batch_id, sources[1].end_offset AS last_offset FROM query_progress),
+s AS (SELECT DISTINCT ON (run_id, batch_id) run_id, batch_id,
+             coalesce(list_sum([coalesce(o.num_rows_total, 0) FOR o IN state_operators]), 0)::BIGINT AS state_rows
+      FROM query_state),
+c AS (SELECT DISTINCT ON (app_id, seq) * FROM executor_changes WHERE delta = -1)
+SELECT f.run_id, query_id, app_id, failed_at, exception_class, last_batch, last_offset, state_rows,
+       (SELECT count(*) FROM task_ends t WHERE t.app_id = f.app_id AND t.finished_at <= failed_at
+          AND t.finished_at > failed_at - INTERVAL 1 HOUR) AS tasks,
+       (SELECT count(*) FROM task_ends t WHERE t.app_id = f.app_id AND t.finished_at <= failed_at
+          AND t.finished_at > failed_at - INTERVAL 1 HOUR AND failed) AS failed_tasks,
+       (SELECT count(*) FROM c WHERE c.app_id = f.app_id AND c.time_ms <= epoch_ms(failed_at)
+          AND c.time_ms > epoch_ms(failed_at) - 3600000) AS executors_removed,
+       (SELECT min(event_time) FROM ev WHERE phase = 'started' AND ev.query_id = f.query_id AND ev.run_id <> f.run_id
+          AND event_time >= failed_at) AS restarted_at
+FROM f LEFT JOIN p ON p.run_id = f.run_id AND p.batch_id = f.last_batch
+       LEFT JOIN s ON s.run_id = f.run_id AND s.batch_id = f.last_batch
+"""

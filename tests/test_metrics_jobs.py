@@ -22,6 +22,8 @@ EXACT = [
     (M.metric_input_checks, M.METRIC_INPUT_CHECKS_SQL),
     (M.metric_window_health, M.METRIC_WINDOW_HEALTH_SQL),
     (M.metric_rollup_backfill, M.METRIC_ROLLUP_BACKFILL_SQL),
+    (M.metric_recent_context, M.METRIC_RECENT_CONTEXT_SQL),
+    (M.watermark_delay_report, M.WATERMARK_DELAY_REPORT_SQL),
 ]
 
 

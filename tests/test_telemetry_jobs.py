@@ -1,6 +1,9 @@
 """Telemetry jobs against DuckDB reference SQL and small built cases."""
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from _support import assert_same, data_dir
 from callscope.operators import telemetry as tm
@@ -57,8 +60,6 @@ def test_executor_running_counts_on_built_rows(spark):
 
 def test_run_status_on_built_rows(spark):
     # Made-up lifecycle events of three runs of one query.
-    import datetime as dt
-
     t = dt.datetime(2024, 1, 1)
     rows = [
         ("q", "r1", "s", "started", None, t, None),
@@ -94,3 +95,35 @@ def test_running_sum_across_buckets(spark):
         totals[k] = totals.get(k, 0) + v
         want[seq] = totals[k]
     assert got == want
+
+
+def test_query_shape_keeps_all_but_literals(spark):
+    # Made-up query texts: a quote without a partner, a quoted line break, digits within names.
+    texts = ["SELECT  'a\n1' ,\t12.5 FROM t1 ", "it's 7", "''", "É '", "", None]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(tm.query_shape(F.col("t"))).collect()
+    assert [r[0] for r in got] == ["SELECT ? , ?.? FROM t?", "it's ?", "?", "É '", "", None]
+
+
+def test_source_breaks_across_hours_and_restarts(spark):
+    # Made-up reports: a batch read again after a restart an hour later, a skipped part, and a null source.
+    t = dt.datetime(2024, 1, 1, 0, 59)
+    reports = [
+        ("r1", 0, t, [("0", "5", 5), None]),
+        ("r2", 0, t + dt.timedelta(hours=3), [("0", "5", 5), (None, "1", 1)]),
+        ("r2", 1, t + dt.timedelta(hours=3, seconds=1), [("5", "9", 4), ("1", "2", 1)]),
+        ("r2", 2, t + dt.timedelta(hours=3, minutes=2), [("10", "12", 2), ("2", "3", 1)]),
+    ]
+    schema = "query_id string, run_id string, batch_id long, reported_at timestamp, sources array<struct<start_offset: string, end_offset: string, input_rows: long>>"
+    df = spark.createDataFrame([("q", *r) for r in reports + reports[:1]], schema)
+    got = sorted(tuple(r)[1:] for r in tm.source_breaks(df).collect())
+    assert got == [(0, "r2", 0, "repeated", "0", "5", 5, True), (0, "r2", 2, "jump", "10", "9", 2, False)]
+
+
+def test_next_start_is_of_another_run(spark):
+    # Made-up runs: a fails at once, at the time of its own start; b starts twice, and nothing follows c.
+    t = [dt.datetime(2024, 1, 1, 0, 0, s) for s in range(10)]
+    starts = [("q", "a", t[1]), ("q", "a", t[2]), ("q", "b", t[3]), ("q", "b", t[4]), ("q", "c", t[5])]
+    events = spark.createDataFrame([(*s, "started") for s in starts], "query_id string, run_id string, event_time timestamp, phase string")
+    failures = spark.createDataFrame([("q", "a", t[1]), ("q", "b", t[4]), ("q", "c", t[6])], "query_id string, run_id string, failed_at timestamp")
+    got = {r["run_id"]: r["restarted_at"] for r in tm.next_starts(failures, events).collect()}
+    assert got == {"a": t[3], "b": t[5], "c": None}
