@@ -37,18 +37,23 @@ def finished_generations(spark: SparkSession, path: str) -> list[str]:
     return sorted((mark.rsplit("/", 1)[0] for mark in marks), key=_number)
 
 
+def next_generation(spark: SparkSession, path: str) -> int:
+    """A number above all generations begun at ``path``, which may be a pattern
+    that names several tables."""
+    return max((_number(p) for p in _found(spark, f"{path}/{GENERATION}=*")), default=0) + 1
+
+
 def add_generation(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Write ``rows`` as the next generation, partitioned by ``keys``.
 
     A large partition is spread over several tasks and files; small ones get one
     file each.
     """
-    begun = [_number(p) for p in _found(rows.sparkSession, f"{path}/{GENERATION}=*")]
     (
         rows.hint("rebalance", *keys)
         .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         .partitionBy(*keys)
-        .parquet(f"{path}/{GENERATION}={max(begun, default=0) + 1}")
+        .parquet(f"{path}/{GENERATION}={next_generation(rows.sparkSession, path)}")
     )
 
 

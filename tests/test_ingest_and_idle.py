@@ -10,7 +10,7 @@ from callscope.functions import rate_to_long
 from callscope.functions.sketch import lg_k_for
 from callscope.operators.lateness import _seconds
 from callscope.operators.telemetry import exception_class, executor_idle_seconds
-from callscope.plans.event_logs import ingest_event_logs
+from callscope.plans.event_logs import INGEST_TABLES, ingest_event_logs, read_ingested
 from callscope.sources import event_log as el
 from callscope.sources.rollup_store import read_partitioned_rollup, write_partitioned_rollup
 
@@ -62,10 +62,35 @@ def test_ingests_add_up_and_keep_other_logs(spark, tmp_path):
         report = ingest_event_logs(log(spark, path, app, tasks), out).collect()
         assert [(r["log_path"], r["app_id"], r["task_ends"]) for r in report] == [(path, app, len(tasks))]
     ingest_event_logs(log(spark, "c", None, [4, 5]), out)
-    held = spark.read.parquet(f"{out}/task_ends").select("log_path", "app_id", "task_id").collect()
+    held = read_ingested(spark, out, "task_ends").select("log_path", "app_id", "task_id").collect()
     assert sorted(map(tuple, held), key=str) == sorted(((p, a, t) for p, a, ts in loads for t in ts), key=str)
 
 
+def test_whole_log_replaces_its_cut_off_version(spark, tmp_path):
+    # Made-up log, first read while its last line was half written and an executor's line was still in it.
+    out = str(tmp_path / "tables")
+    start = '{"Event":"SparkListenerApplicationStart","App ID":"0012","App Name":"n"}'
+    removed = '{"Event":"SparkListenerExecutorRemoved","Timestamp":1,"Executor ID":"1"}'
+    task = '{"Event":"SparkListenerTaskEnd","Task Info":{"Task ID":7}}'
+
+    def load(*lines):
+        ingest_event_logs(spark.createDataFrame([("007", i, line) for i, line in enumerate(lines)], LINES), out)
+        return {name: read_ingested(spark, out, name).count() for name in ("parsed", "loads", *INGEST_TABLES)}
+
+    with pytest.raises(ValueError):
+        read_ingested(spark, out, "task_ends")
+    none = dict.fromkeys(INGEST_TABLES, 0)
+    assert load(start, removed, task[:30]) == none | {"parsed": 3, "loads": 1, "executor_changes": 1, "quarantine": 1}
+    whole = none | {"parsed": 2, "loads": 1, "task_ends": 1}
+    assert load(start, task) == whole
+    assert read_ingested(spark, out, "task_ends").first()["log_path"] == "007"
+    # a load that stops before its report is written shows nowhere
+    load(start, removed, removed)
+    (tmp_path / "tables" / "loads" / "generation=3" / "_SUCCESS").unlink()
+    assert {name: read_ingested(spark, out, name).count() for name in whole} == whole
+    assert load(start, task, task) == whole | {"parsed": 3, "task_ends": 2}
+
+
 def test_idle_time(spark):
     changes = [
         ("a", "n", 1, "1", 0, 1), ("a", "n", 1, "1", 0, 1), ("a", "n", 2, "1", 10_000, -1),
