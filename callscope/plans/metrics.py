@@ -15,13 +15,13 @@ from pyspark.sql import types as T
 
 from callscope.functions.sketch import approx_distinct
 from callscope.operators import lateness, profile, quantiles, recent, rollup
+from callscope.sources.metrics import CALL_MEASUREMENTS, METRIC_COLUMNS
 from callscope.sources.rollup_store import (
     PARTITIONED_ROLLUP_COLUMNS,
     PARTITIONED_ROLLUP_SCHEMA,
     read_partitioned_rollup,
     write_partitioned_rollup,
 )
-from callscope.sources.metrics import METRIC_COLUMNS
 from callscope.sources.tables import read_table
 from callscope.workspace import run_dir
 
@@ -510,10 +510,6 @@ FROM d LEFT JOIN g USING (delay_minutes) GROUP BY delay_minutes
 """
 
 
-#: Measurements that a call record shows side by side.
-CALL_MEASUREMENTS = ("connect_duration", "loss_percentage", "jitter_ms", "round_trip_ms", "mos")
-
-
 def call_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per call: its time span, commonest country and direction, and its
     latest value of each quality measurement.  Redelivered rows count once."""

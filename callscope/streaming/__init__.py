@@ -1,5 +1,6 @@
-"""The streaming metric rollup: watermark, sinks, triggers and resume."""
+"""Streams of metric rollups and call records: watermark, sinks, triggers and resume."""
 
+from callscope.streaming.call_record_stream import read_call_records, start_call_records
 from callscope.streaming.rollup_stream import (
     drain,
     live_rollup_table,
@@ -12,8 +13,10 @@ from callscope.streaming.rollup_stream import (
 __all__ = [
     "drain",
     "live_rollup_table",
+    "read_call_records",
     "rollup_landed_files",
     "rollup_stream_frame",
     "run_with_restarts",
+    "start_call_records",
     "start_metric_rollup",
 ]
