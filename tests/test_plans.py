@@ -49,6 +49,14 @@ def test_profiles_scan_once(spark, fn):
     assert plan.count("FileScan parquet") == 1
 
 
+@pytest.mark.parametrize("fn", [profiles.distinct_column_values, metrics.metric_table_profile])
+def test_exact_profiles_spread_rows_before_gathering_values(spark, fn):
+    """A scan's own task, with up to 128 MB of Parquet, never holds its distinct values."""
+    plan = plan_text(fn(spark, data_dir("sf0.001")))
+    scan_side = plan[plan.rindex("HashAggregate"):]
+    assert "Exchange RoundRobinPartitioning" in scan_side and "FileScan parquet" in scan_side
+
+
 def test_rollup_reads_only_needed_columns(spark):
     plan = plan_text(metrics.metric_rollup(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<timestamp:timestamp,metric:string,value:double,countryCode:string>" in plan

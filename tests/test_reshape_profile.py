@@ -129,6 +129,15 @@ def test_profiles_of_odd_columns(spark):
     assert [tuple(r) for r in profile.column_profile(empty).collect()] == [("a", 0, 0), ("b", 0, 0)]
 
 
+def test_exact_profile_keeps_columns_of_one_type_apart(spark):
+    df = spark.createDataFrame(
+        [("x", "", 1, [1], (None,)), ("x", "x", 1, [1], (None,)), (None, "", 2, None, None), ("y", None, None, [], (1,))] * 3,
+        "a string, b string, n long, l array<int>, s struct<k: int>",
+    )
+    got = [tuple(r) for r in profile.column_profile(df).collect()]
+    assert got == [("a", 2, 3), ("b", 2, 9), ("n", 2, 3), ("l", 2, 3), ("s", 2, 3)]
+
+
 def test_percentiles_are_values_of_their_rank(spark):
     """Values in a scattered order, each third one repeated and some missing."""
     values = [float(n * 7919 % 4001 // 3) for n in range(4001)]
